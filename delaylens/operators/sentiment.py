@@ -63,10 +63,15 @@ def batch_model_logits(make_predict_fn, batch_size: int = BATCH_SIZE) -> LogitsM
 
 
 def softmax_label(logits: Column) -> list[Column]:
-    """Softmax probabilities, the first most likely label and its probability."""
+    """Softmax probabilities, the first most likely label and its probability.
+
+    The normalising sum adds the three exponentials in ascending order, so logits that are
+    permutations of each other give exactly equal probabilities and ties stay ties.
+    """
     m = F.array_max(logits)
     exps = [F.exp(logits[k] - m) for k in range(3)]
-    total = exps[0] + exps[1] + exps[2]
+    ordered = F.array_sort(F.array(*exps))
+    total = ordered[0] + ordered[1] + ordered[2]
     probs = [e / total for e in exps]
     label = (F.when((logits[0] >= logits[1]) & (logits[0] >= logits[2]), F.lit(LABELS[0]))
              .when(logits[1] >= logits[2], F.lit(LABELS[1]))

@@ -15,8 +15,8 @@ from delaylens.operators import requests as RQ
 from delaylens.operators.dimensions import airport_dimension as _airport_dimension
 from delaylens.operators.dimensions import enrich_names
 from delaylens.operators.log_records import delay_log_records
-from delaylens.plans.common import clean_flights
-from delaylens.plans.reviews import airline_sentiment
+from delaylens.plans.common import clean_flights, with_clean
+from delaylens.plans.reviews import _SUMMARY_SQL, airline_sentiment
 from delaylens.session import new_run_dir
 from delaylens.sources.prediction_log import append_prediction_log, read_prediction_log
 from delaylens.sources.tables import read_table
@@ -78,3 +78,87 @@ def log_predictions(spark: SparkSession, data_dir: str, log_path: str | None = N
     records = delay_log_records(scored, read_table(spark, data_dir, "carriers"))
     append_prediction_log(records, log_path)
     return read_prediction_log(spark, log_path)
+
+
+# DuckDB reference SQL for the request jobs, over ``delay_requests``, ``reviews``,
+# ``carriers``, ``airports`` and ``flights`` views.
+_DISTINCT_REQUESTS_SQL = "SELECT DISTINCT * FROM delay_requests"
+
+ADMIT_DELAY_REQUESTS_SQL = f"""
+SELECT request_id,
+       CASE WHEN distance IS NULL OR distance NOT BETWEEN 50 AND 6000 THEN 'distance_out_of_range'
+            WHEN elapsed_time IS NULL OR elapsed_time NOT BETWEEN 20 AND 900 THEN 'duration_out_of_range'
+       END AS reject_reason
+FROM ({_DISTINCT_REQUESTS_SQL})"""
+
+_FEATURES_SQL = f"""
+SELECT request_id,
+       CAST(month(flight_date) AS INTEGER) AS Month, CAST(day(flight_date) AS INTEGER) AS DayofMonth,
+       CAST(isodow(flight_date) AS INTEGER) AS DayOfWeek,
+       CAST(distance AS DOUBLE) AS Distance, CAST(elapsed_time AS DOUBLE) AS CRSElapsedTime,
+       CAST(COALESCE(TRY_CAST(split_part(dep_time, ':', 1) AS INTEGER), 0) AS INTEGER) AS dep_hour,
+       CAST(CASE WHEN isodow(flight_date) IN (6, 7) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       airline AS Marketing_Airline_Network,
+       CASE WHEN dep_hour BETWEEN 5 AND 11 THEN 'morning' WHEN dep_hour BETWEEN 12 AND 16 THEN 'afternoon'
+            WHEN dep_hour BETWEEN 17 AND 20 THEN 'evening' ELSE 'night' END AS time_of_day,
+       CASE WHEN Month IN (12, 1, 2) THEN 'winter' WHEN Month IN (3, 4, 5) THEN 'spring'
+            WHEN Month IN (6, 7, 8) THEN 'summer' WHEN Month IN (9, 10, 11) THEN 'fall' END AS season,
+       CASE WHEN distance IS NULL OR distance <= 0 THEN NULL WHEN distance <= 500 THEN 'short'
+            WHEN distance <= 1000 THEN 'medium' WHEN distance <= 2000 THEN 'long' ELSE 'very_long' END
+           AS distance_group,
+       origin AS Origin, dest AS Dest
+FROM ({_DISTINCT_REQUESTS_SQL})"""
+
+REQUEST_FEATURES_SQL = _FEATURES_SQL
+
+DELAY_STATUS_BANDS_SQL = f"""
+SELECT request_id, CAST(2 * dep_hour - 5 AS DOUBLE) AS predicted_delay,
+       CASE WHEN 2 * dep_hour - 5 < 5 THEN 'on_time' WHEN 2 * dep_hour - 5 < 15 THEN 'minor'
+            WHEN 2 * dep_hour - 5 < 30 THEN 'moderate' ELSE 'major' END AS delay_status
+FROM ({_FEATURES_SQL})"""
+
+ATTACH_AIRLINE_SENTIMENT_SQL = _SUMMARY_SQL + f""",
+req AS (SELECT DISTINCT request_id, airline FROM delay_requests),
+att AS (
+  SELECT r.request_id, r.airline, s.sentiment_score,
+         COALESCE(s.n_positive, 0) AS n_positive, COALESCE(s.n_neutral, 0) AS n_neutral,
+         COALESCE(s.n_negative, 0) AS n_negative
+  FROM req r LEFT JOIN summary s ON r.airline = s.airline)
+SELECT *, n_positive + n_neutral + n_negative AS n_total,
+       CASE WHEN n_positive + n_neutral + n_negative = 0 THEN 0.0
+            ELSE n_positive / (n_positive + n_neutral + n_negative) END AS positive_share,
+       CASE WHEN n_positive + n_neutral + n_negative = 0 THEN 0.0
+            ELSE n_negative / (n_positive + n_neutral + n_negative) END AS negative_share
+FROM att"""
+
+FLIGHT_RECOMMENDATION_SQL = _SUMMARY_SQL + f""",
+f AS ({_FEATURES_SQL}),
+r AS (SELECT DISTINCT request_id, airline FROM delay_requests)
+SELECT f.request_id, CAST(2 * f.dep_hour - 5 AS DOUBLE) AS predicted_delay, s.sentiment_score,
+       CASE WHEN s.sentiment_score IS NULL THEN NULL
+            WHEN s.sentiment_score >= 0 THEN
+                CASE WHEN 2 * f.dep_hour - 5 < 15 THEN 'excellent_choice'
+                     WHEN 2 * f.dep_hour - 5 < 30 THEN 'solid_choice' ELSE 'expect_delay' END
+            ELSE CASE WHEN 2 * f.dep_hour - 5 < 15 THEN 'acceptable' ELSE 'consider_alternative' END
+       END AS recommendation
+FROM f JOIN r ON f.request_id = r.request_id LEFT JOIN summary s ON r.airline = s.airline"""
+
+_AIRPORTS_SQL = """
+sides AS (SELECT Origin AS code, 0 AS side, FlightDate AS d, OriginCityName AS city FROM clean
+          UNION ALL SELECT Dest, 1, FlightDate, DestCityName FROM clean),
+best AS (SELECT code, first(city ORDER BY side, d NULLS FIRST, city) AS city_name
+         FROM sides WHERE code IS NOT NULL AND city IS NOT NULL AND city <> '' GROUP BY 1),
+dim AS (SELECT * FROM best WHERE (SELECT COUNT(*) FROM best) > 10
+        UNION ALL SELECT code, city_name FROM airports WHERE (SELECT COUNT(*) FROM best) <= 10)"""
+
+AIRPORT_DIMENSION_SQL = with_clean(f", {_AIRPORTS_SQL}\nSELECT code, city_name FROM dim")
+
+ENRICH_REQUEST_NAMES_SQL = with_clean(f""", {_AIRPORTS_SQL},
+req AS (SELECT DISTINCT request_id, airline, origin, dest FROM delay_requests)
+SELECT r.request_id, c.name AS airline_name,
+       CASE WHEN r.origin IS NULL THEN NULL WHEN o.city_name IS NOT NULL AND o.city_name <> ''
+            THEN r.origin || ' — ' || o.city_name ELSE r.origin END AS origin_label,
+       CASE WHEN r.dest IS NULL THEN NULL WHEN d.city_name IS NOT NULL AND d.city_name <> ''
+            THEN r.dest || ' — ' || d.city_name ELSE r.dest END AS dest_label
+FROM req r LEFT JOIN carriers c ON r.airline = c.code
+LEFT JOIN dim o ON r.origin = o.code LEFT JOIN dim d ON r.dest = d.code""")

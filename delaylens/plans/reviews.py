@@ -79,3 +79,84 @@ def review_sentiment_batch(spark: SparkSession, data_dir: str, out_dir: str | No
           f"worst {[r['airline'] for r in ext if r['side'] == 'worst']}")
     scored.unpersist()
     return read_csv_table(spark, f"{out_dir}/scored_reviews", SCORED_REVIEW_SCHEMA)
+
+
+# DuckDB reference SQL for the review jobs, over a ``reviews`` view.
+_DISTINCT_REVIEWS_SQL = "SELECT DISTINCT review_id, airline, text FROM reviews"
+_BLANK_SQL = r"(text IS NULL OR regexp_full_match(text, '[ \t\n\r\f\v]*'))"
+
+ADMIT_REVIEW_TEXTS_SQL = f"""
+SELECT review_id, CASE WHEN {_BLANK_SQL} THEN 'blank' WHEN length(text) > 500 THEN 'too_long' END AS reject_reason
+FROM ({_DISTINCT_REVIEWS_SQL})"""
+
+PREPARE_REVIEW_TEXT_SQL = f"""
+SELECT review_id, {_BLANK_SQL} AS is_blank, CASE WHEN {_BLANK_SQL} THEN '' ELSE substr(text, 1, 1000) END
+       AS prepared_text
+FROM ({_DISTINCT_REVIEWS_SQL})"""
+
+_SCORED_SQL = f"""
+WITH p AS (SELECT review_id, airline, text, {_BLANK_SQL} AS blank,
+                  md5(CASE WHEN {_BLANK_SQL} THEN '' ELSE substr(text, 1, 1000) END) AS h
+           FROM ({_DISTINCT_REVIEWS_SQL})),
+l AS (SELECT *, (('0x' || substr(h, 1, 4))::BIGINT % 400) / 100.0 AS l0,
+                (('0x' || substr(h, 5, 4))::BIGINT % 400) / 100.0 AS l1,
+                (('0x' || substr(h, 9, 4))::BIGINT % 400) / 100.0 AS l2 FROM p),
+x AS (SELECT *, exp(l0 - greatest(l0, l1, l2)) AS e0, exp(l1 - greatest(l0, l1, l2)) AS e1,
+                exp(l2 - greatest(l0, l1, l2)) AS e2 FROM l),
+e AS (SELECT *, list_sort([e0, e1, e2])[1] + list_sort([e0, e1, e2])[2] + list_sort([e0, e1, e2])[3] AS tot
+      FROM x),
+scored AS (
+  SELECT review_id, airline, text,
+         CASE WHEN blank THEN 'neutral' WHEN l0 >= l1 AND l0 >= l2 THEN 'negative'
+              WHEN l1 >= l2 THEN 'neutral' ELSE 'positive' END AS sentiment,
+         CASE WHEN blank THEN 1.0 ELSE greatest(e0 / tot, e1 / tot, e2 / tot) END AS confidence,
+         CASE WHEN blank THEN 0.0 ELSE e0 / tot END AS score_negative,
+         CASE WHEN blank THEN 1.0 ELSE e1 / tot END AS score_neutral,
+         CASE WHEN blank THEN 0.0 ELSE e2 / tot END AS score_positive
+  FROM e)"""
+
+SCORE_REVIEWS_SQL = _SCORED_SQL + """
+SELECT review_id, airline, sentiment, confidence, score_negative, score_neutral, score_positive FROM scored"""
+
+SENTIMENT_DISTRIBUTION_SQL = _SCORED_SQL + """
+SELECT sentiment, COUNT(DISTINCT review_id) AS n_reviews FROM scored GROUP BY 1"""
+
+_SUMMARY_SQL = _SCORED_SQL + """,
+summary AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY sentiment_score DESC, airline) AS INTEGER) AS rank FROM (
+    SELECT airline, COUNT(DISTINCT review_id) AS n_reviews,
+           COUNT(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
+           COUNT(*) FILTER (WHERE sentiment = 'neutral') AS n_neutral,
+           COUNT(*) FILTER (WHERE sentiment = 'negative') AS n_negative,
+           AVG(score_positive) AS avg_positive_score, AVG(score_negative) AS avg_negative_score,
+           AVG(score_positive) - AVG(score_negative) AS sentiment_score,
+           round_even(100.0 * COUNT(*) FILTER (WHERE sentiment = 'positive') / COUNT(DISTINCT review_id) * 10, 0)
+               / 10 AS pct_positive,
+           round_even(100.0 * COUNT(*) FILTER (WHERE sentiment = 'negative') / COUNT(DISTINCT review_id) * 10, 0)
+               / 10 AS pct_negative
+    FROM scored WHERE airline IS NOT NULL GROUP BY 1))"""
+
+AIRLINE_SENTIMENT_SQL = _SUMMARY_SQL + "\nSELECT * FROM summary"
+
+SENTIMENT_EXTREMES_SQL = _SUMMARY_SQL + """
+SELECT side, CAST(rn AS INTEGER) AS rank, airline, sentiment_score FROM (
+  SELECT 'best' AS side, ROW_NUMBER() OVER (ORDER BY sentiment_score DESC, airline) AS rn, airline, sentiment_score
+  FROM summary
+  UNION ALL
+  SELECT 'worst', ROW_NUMBER() OVER (ORDER BY sentiment_score ASC, airline), airline, sentiment_score FROM summary)
+WHERE rn <= 3"""
+
+REVIEWS_BY_CONFIDENCE_SQL = _SCORED_SQL + """
+SELECT review_id, airline, text, sentiment, confidence,
+       CAST(ROW_NUMBER() OVER (ORDER BY confidence DESC, review_id) AS INTEGER) AS rank
+FROM scored"""
+
+AIRLINE_SENTIMENT_TIER_SQL = _SUMMARY_SQL + """
+SELECT c.code, s.sentiment_score,
+       CASE WHEN s.sentiment_score IS NULL THEN 'no_data' WHEN s.sentiment_score >= 0.4 THEN 'excellent'
+            WHEN s.sentiment_score >= 0 THEN 'solid' WHEN s.sentiment_score >= -0.3 THEN 'mixed' ELSE 'poor' END
+           AS tier
+FROM carriers c LEFT JOIN summary s ON s.airline = c.code"""
+
+REVIEW_SENTIMENT_BATCH_SQL = _SCORED_SQL + """
+SELECT review_id, airline, text, sentiment, confidence, score_negative, score_neutral, score_positive FROM scored"""

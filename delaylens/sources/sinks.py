@@ -1,8 +1,8 @@
 """Header CSV and Parquet sinks.
 
 CSV is written so that a read with ``read_csv_table`` returns the same values: fields are
-always quoted (commas, quotes, newlines and surrounding spaces survive), quotes are doubled,
-null is an empty unquoted field and an empty text is ``""``.
+quoted when they hold commas, quotes or line breaks, quotes are doubled, surrounding spaces are
+kept, null is an empty unquoted field and an empty text is ``""``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "nullValue": None,
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
@@ -31,10 +30,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.csv(path)
 
 
+# A null marker no text contains: only unquoted empty fields (written for null) read as null,
+# so a quoted empty text stays empty.
+_READ_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (spark.read.schema(schema)
             .option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("emptyValue", "")
+            .option("multiLine", "true").option("emptyValue", "").option("nullValue", _READ_NULL_MARKER)
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("encoding", "UTF-8")
             .csv(path))
