@@ -141,3 +141,7 @@ SELECT model_type, COUNT(*) AS n_rows,
            OR (model_type = 'roberta_sentiment' AND prediction NOT IN ('negative', 'neutral', 'positive')))
            AS n_bad_prediction
 FROM prediction_log GROUP BY 1"""
+
+DAILY_COUNTS_ALL_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, model_type, COUNT(*) AS n_predictions
+FROM prediction_log GROUP BY 1, 2"""
