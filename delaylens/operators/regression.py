@@ -31,6 +31,9 @@ class BoosterParams:
     seed: int = 42
     patience: int = 20
     max_bins: int = 256
+    # Spark's first tree carries full weight and its leaves are unregularised; a floor on rows
+    # per leaf keeps it from fitting noise (the published booster regularises leaves instead).
+    min_rows_per_leaf: int = 100
     first_budget: int = 40
     extra: dict = field(default_factory=dict)
 
@@ -39,7 +42,8 @@ def _regressor(params: BoosterParams, rounds: int, label: str) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                         lossType="squared", maxIter=rounds, maxDepth=params.max_depth,
                         stepSize=params.learning_rate, subsamplingRate=params.subsample,
-                        seed=params.seed, maxBins=params.max_bins, **params.extra)
+                        seed=params.seed, maxBins=params.max_bins,
+                        minInstancesPerNode=params.min_rows_per_leaf, **params.extra)
 
 
 def best_round(errors: list[float], patience: int) -> tuple[int, bool]:

@@ -137,7 +137,11 @@ def train_and_publish(spark: SparkSession, data_dir: str, home: str, params: RG.
                       year: int = BASELINE_YEAR) -> None:
     """Train on one year of clean flights (an exact 1M-row sample when larger), evaluate on the
     test split and publish model, metadata, importance and a run record under ``home``."""
-    rows = clean_year(spark, data_dir, year)
+    publish_model(spark, clean_year(spark, data_dir, year), home, params)
+
+
+def publish_model(spark: SparkSession, rows: DataFrame, home: str, params: RG.BoosterParams) -> None:
+    """Split, train with early stopping, evaluate and publish a model trained on ``rows``."""
     n = rows.count()
     if n > TRAIN_SAMPLE_ROWS:
         rows = SM.sample_exact(rows, TRAIN_SAMPLE_ROWS, SEED, "train-sample")
