@@ -40,6 +40,8 @@ class _EncoderParams(Params):
 
 def fit_medians(df: DataFrame, cols: list[str]) -> dict:
     """Exact medians (mean of the two middle values for an even count); null when no values."""
+    if not cols:
+        return {}
     row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
     return {c: (None if row[c] is None else float(row[c])) for c in cols}
 
@@ -50,6 +52,8 @@ def fill_medians(df: DataFrame, medians: dict) -> list[Column]:
 
 
 def fit_scaling(df: DataFrame, medians: dict) -> dict:
+    if not medians:
+        return {}
     filled = fill_medians(df, medians)
     aggs = []
     for c, expr in zip(medians, filled):
@@ -64,6 +68,8 @@ def fit_scaling(df: DataFrame, medians: dict) -> dict:
 
 def fit_modes(df: DataFrame, cols: list[str]) -> dict:
     """Most frequent non-null value per column; ties go to the smallest value."""
+    if not cols:
+        return {}
     row = df.agg(*[F.mode(F.col(c), deterministic=True).alias(c) for c in cols]).first()
     return {c: row[c] for c in cols}
 
@@ -76,6 +82,8 @@ def fit_categories(df: DataFrame, one_hot: list[str], ordinal: list[str], order_
     """Sorted categories of the one-hot inputs, and airport codes in order of first appearance
     (earliest ``order_col``, ties by code)."""
     filled = fill_modes(modes)
+    if not one_hot + ordinal:
+        return {}, {}
     structs = [F.struct(F.lit(c).alias("column"), filled[c].cast("string").alias("value")) for c in one_hot + ordinal]
     stacked = df.select(F.col(order_col).alias("_order"), F.inline(F.array(*structs)))
     firsts = (stacked.where(F.col("value").isNotNull())
