@@ -115,31 +115,51 @@ DASHBOARD_VIEWS = [("kpis", None), ("airline", S.CARRIER), ("hour", "dep_hour"),
                    ("month", "Month"), ("season", "season"), ("route", "route")]
 
 
-def yearly_dashboard(clean: DataFrame) -> DataFrame:
-    """Every analytics view of one year from a single scan, as one long table.
+def median_from_counts(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """Exact median per group (mean of the two middle values for an even count) from a
+    value-count table: one hash aggregate to ``(group, value, n)``, then a running count per
+    group over its distinct values only."""
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*group_cols, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(*group_cols)
+    run = w.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c = counts.withColumn("_tot", F.sum("_n").over(w)).withColumn("_cum", F.sum("_n").over(run))
+    lo = F.floor((F.col("_tot") - 1) / 2)
+    hi = F.ceil((F.col("_tot") - 1) / 2)
+    return c.groupBy(*group_cols).agg(
+        ((F.min(F.when(F.col("_cum") > lo, F.col("_v"))) + F.min(F.when(F.col("_cum") > hi, F.col("_v")))) / 2)
+        .cast("double").alias("median_delay"))
+
 
-    One ``GROUPING SETS`` aggregate (an Expand feeding a partial and a final aggregate, one
-    shuffle) computes, per view and key: flights, mean and median delay, on-time and
-    major-delay shares, and the five cause totals.  ``view`` names the grouping and ``key``
-    holds its value as text; the ``kpis`` row has a null key.  ``dashboard_view`` turns the
-    long table back into the individual reports.
+def yearly_dashboard(clean: DataFrame) -> DataFrame:
+    """Every analytics view of one year from a single read, as one long table.
+
+    The year's needed columns are read once and cached.  Each row is expanded into one
+    ``(view, key)`` pair per view and all views are aggregated together with plain hash
+    aggregation (partial aggregation before one shuffle): flights, mean delay, on-time and
+    major-delay shares and the five cause totals.  Exact medians, for the whole year and per
+    carrier, come from a value-count table of the same cached rows.  ``view`` names the
+    grouping and ``key`` holds its value as text (null for the ``kpis`` row).
     """
     keys = [k for _, k in DASHBOARD_VIEWS if k]
-    sets = [[k] if k else [] for _, k in DASHBOARD_VIEWS]
-    agg = clean.groupingSets(sets, *keys).agg(
-        *[F.grouping(k).alias(f"_g_{k}") for k in keys],
+    base = clean.select(*keys, S.DELAY, *S.CAUSE_COLUMNS).persist()
+    pairs = [F.struct(F.lit(name).alias("view"),
+                      (F.col(k).cast("string") if k else F.lit(None).cast("string")).alias("key"))
+             for name, k in DASHBOARD_VIEWS]
+    exploded = base.select(S.DELAY, *S.CAUSE_COLUMNS, F.inline(F.array(*pairs)))
+    exploded = exploded.where((F.col("view") == "kpis") | F.col("key").isNotNull())
+    main = exploded.groupBy("view", "key").agg(
         F.count(F.lit(1)).alias("n_flights"),
         F.avg(_delay()).alias("avg_delay"),
-        F.median(_delay()).cast("double").alias("median_delay"),
         _pct(_delay() < 15).alias("on_time_pct"),
         _pct(_delay() > 60).alias("major_delay_pct"),
         *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in S.CAUSE_COLUMNS],
     )
-    view = F.lit("kpis")
-    key = F.lit(None).cast("string")
-    for name, k in reversed(DASHBOARD_VIEWS[1:]):
-        grouped = F.col(f"_g_{k}") == 0
-        view = F.when(grouped, F.lit(name)).otherwise(view)
-        key = F.when(grouped, F.col(k).cast("string")).otherwise(key)
-    return agg.select(view.alias("view"), key.alias("key"), "n_flights", "avg_delay", "median_delay",
-                      "on_time_pct", "major_delay_pct", *S.CAUSE_COLUMNS)
+    med_pairs = F.array(F.struct(F.lit("kpis").alias("view"), F.lit(None).cast("string").alias("key")),
+                        F.struct(F.lit("airline").alias("view"), F.col(S.CARRIER).cast("string").alias("key")))
+    med_rows = base.select(S.DELAY, F.inline(med_pairs)).where((F.col("view") == "kpis") | F.col("key").isNotNull())
+    med = median_from_counts(med_rows, ["view", "key"], S.DELAY)
+    joined = main.join(med.withColumnRenamed("view", "_mv").withColumnRenamed("key", "_mk"),
+                       (F.col("view") == F.col("_mv")) & F.col("key").eqNullSafe(F.col("_mk")), "left")
+    return joined.select("view", "key", "n_flights", "avg_delay", "median_delay", "on_time_pct",
+                         "major_delay_pct", *S.CAUSE_COLUMNS)

@@ -3,8 +3,9 @@
 Each row gets a seeded 64-bit hash of its content (plus a null mask, so rows differing only
 in where their nulls sit do not collide).  Selecting the first ``n`` rows in hash order gives a
 sample that is random with respect to every column and identical whatever the partitioning.
-The cut-off is found from three histograms of hash prefixes (16 + 16 bits, then whole keys
-of one 2^-32 slice), each a grouped count of at most 65,536 rows collected to the driver.
+The cut-off is found from histograms of hash prefixes (16 bits, then 16 more when that slice
+is large, then whole keys of the boundary slice), each a grouped count of at most 65,536 rows
+(or one small slice) collected to the driver.
 Rows sharing the boundary key are identical copies; the needed number of them is taken with
 per-partition quotas, ranked inside each input partition only.
 """
@@ -39,6 +40,10 @@ def _hist(df: DataFrame, bucket: Column) -> dict:
     return {r["b"]: r["c"] for r in df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()}
 
 
+# A slice of at most this many rows has its keys counted directly, without a finer prefix level.
+DIRECT_SLICE_ROWS = 200_000
+
+
 def flag_first_n(df: DataFrame, n: int, seed: int, salt: str, flag: str = "_selected") -> DataFrame:
     """All rows of ``df`` plus a boolean ``flag`` that is true for exactly ``min(n, rows)`` rows:
     the first ones in seeded hash order."""
@@ -47,19 +52,26 @@ def flag_first_n(df: DataFrame, n: int, seed: int, salt: str, flag: str = "_sele
              .withColumn("_mid", F.monotonically_increasing_id())
              .persist(StorageLevel.MEMORY_AND_DISK))
     out_cols = df.columns + [flag]
-    total = keyed.count()
-    if n >= total or n <= 0:
-        return keyed.select(*df.columns, F.lit(n > 0).alias(flag))
     k = F.col(KEY)
     top = F.shiftright(k, 48)
-    mid = F.shiftright(k, 32).bitwiseAND(0xFFFF)
-    b1, before1 = _cut(_hist(keyed, top), n)
-    slice1 = keyed.where(top == b1)
-    b2, before2 = _cut(_hist(slice1, mid), n - before1)
-    slice2 = slice1.where(mid == b2)
-    need = n - before1 - before2
-    boundary, before3 = _cut(_hist(slice2, k), need)
+    hist1 = _hist(keyed, top)
+    total = sum(hist1.values())
+    if n >= total or n <= 0:
+        return keyed.select(*df.columns, F.lit(n > 0).alias(flag))
+    b1, before = _cut(hist1, n)
+    part = keyed.where(top == b1)
+    if hist1[b1] > DIRECT_SLICE_ROWS:
+        mid = F.shiftright(k, 32).bitwiseAND(0xFFFF)
+        hist2 = _hist(part, mid)
+        b2, before2 = _cut(hist2, n - before)
+        before += before2
+        part = part.where(mid == b2)
+    need = n - before
+    keys = _hist(part, k)
+    boundary, before3 = _cut(keys, need)
     take = need - before3
+    if take == keys[boundary]:
+        return keyed.select(*df.columns, (k <= F.lit(boundary)).alias(flag))
     at = keyed.where(k == F.lit(boundary))
     per_part = {r["_pid"]: r["c"] for r in at.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect()}
     quotas, left = {}, take
@@ -69,9 +81,8 @@ def flag_first_n(df: DataFrame, n: int, seed: int, salt: str, flag: str = "_sele
     quota = F.create_map(*[x for pid, q in quotas.items() for x in (F.lit(pid), F.lit(q))])
     rn = F.row_number().over(Window.partitionBy("_pid").orderBy("_mid"))
     chosen = at.withColumn(flag, rn <= F.coalesce(F.element_at(quota, F.col("_pid")), F.lit(0)))
-    below = keyed.where(k < F.lit(boundary)).withColumn(flag, F.lit(True))
-    above = keyed.where(k > F.lit(boundary)).withColumn(flag, F.lit(False))
-    return below.select(*out_cols).unionByName(chosen.select(*out_cols)).unionByName(above.select(*out_cols))
+    rest = keyed.where(k != F.lit(boundary)).withColumn(flag, k < F.lit(boundary))
+    return rest.select(*out_cols).unionByName(chosen.select(*out_cols))
 
 
 def sample_exact(df: DataFrame, n: int, seed: int = 42, salt: str = "sample") -> DataFrame:

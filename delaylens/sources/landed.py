@@ -189,5 +189,9 @@ def zip_csv_scan(spark: SparkSession, paths: list[str] | str, encoding: str = LA
 
 
 def records_to_columns(records: DataFrame, names: list[str]) -> DataFrame:
-    """Text columns ``names`` taken from the ``record`` map (absent keys give null)."""
-    return records.select(*[F.col("record").getItem(n).alias(n) for n in names], "source_file")
+    """Text columns ``names`` taken from the ``record`` map; absent keys and empty fields give
+    null (an empty CSV field means a missing value)."""
+    def value(n: str) -> Column:
+        v = F.col("record").getItem(n)
+        return F.when(v != "", v).alias(n)
+    return records.select(*[value(n) for n in names], "source_file")

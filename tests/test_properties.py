@@ -131,3 +131,19 @@ def test_encoder_laws(spark):
     apply2 = spark.createDataFrame([("ATL",), ("JFK",), ("XXX",)], "code string")
     got = [r["features"][0] for r in ordinal.transform(apply2).collect()]
     assert got == [1.0, 0.0, 2.0]
+
+
+def test_dashboard_views_equal_reports(spark, sf0001):
+    from delaylens.plans import delay_analytics as P
+    long = P.yearly_delay_dashboard(spark, sf0001)
+    kpis = P.dashboard_view(long, "kpis").first()
+    want = P.delay_kpis(spark, sf0001).first()
+    assert kpis["n_flights"] == want["n_flights"]
+    assert math.isclose(kpis["avg_delay"], want["avg_delay"], rel_tol=1e-9)
+    airline = {r["key"]: r for r in P.dashboard_view(long, "airline").collect()}
+    for r in P.airline_reliability(spark, sf0001).collect():
+        got = airline[r["Marketing_Airline_Network"]]
+        assert got["n_flights"] == r["n_flights"] and got["median_delay"] == r["median_delay"]
+    routes = {r["key"]: r["n_flights"] for r in P.dashboard_view(long, "route").collect()}
+    for r in P.busiest_routes(spark, sf0001).collect():
+        assert routes[r["route"]] == r["n_flights"]
