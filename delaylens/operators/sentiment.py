@@ -104,7 +104,8 @@ def score_reviews(reviews: DataFrame, model: LogitsModel = hash_logits,
 
 
 def sentiment_distribution(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("sentiment").agg(F.count_distinct("review_id").alias("n_reviews"))
+    """Scored reviews per label (input: one row per review id, as ``score_reviews`` gives)."""
+    return scored.groupBy("sentiment").agg(F.count("review_id").alias("n_reviews"))
 
 
 def _round_half_even_1(x: Column) -> Column:
@@ -112,11 +113,15 @@ def _round_half_even_1(x: Column) -> Column:
 
 
 def airline_sentiment(scored: DataFrame) -> DataFrame:
-    """Per airline (exact value, nulls out): label counts, mean scores, their difference, shares."""
+    """Per airline (exact value, nulls out): label counts, mean scores, their difference, shares.
+
+    The input has one row per review id (as ``score_reviews`` gives), so reviews are counted
+    with a plain count, which aggregates partially before the shuffle even for a hot airline.
+    """
     s = F.col("sentiment")
     per = (scored.where(F.col("airline").isNotNull())
            .groupBy("airline")
-           .agg(F.count_distinct("review_id").alias("n_reviews"),
+           .agg(F.count("review_id").alias("n_reviews"),
                 F.count_if(s == "positive").alias("n_positive"),
                 F.count_if(s == "neutral").alias("n_neutral"),
                 F.count_if(s == "negative").alias("n_negative"),

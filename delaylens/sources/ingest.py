@@ -67,15 +67,12 @@ def incremental_append(spark: SparkSession, landed: DataFrame, target: str,
     if n_missing == 0:
         missing.unpersist()
         return 0
-    appended = rows.persist()
-    n_rows = appended.count()
-    if n_rows == 0 and held_before == 0:
-        appended.unpersist()
+    has_rows = rows.limit(1).count() > 0
+    if not has_rows and held_before == 0:
         missing.unpersist()
         raise ValueError("nothing to load: no landed rows for the requested months and the target is empty")
-    if n_rows:
-        appended.write.mode("append").partitionBy("Year", "Month").parquet(target)
-    appended.unpersist()
+    if has_rows:
+        rows.write.mode("append").partitionBy("Year", "Month").parquet(target)
     missing.unpersist()
     return n_missing
 
