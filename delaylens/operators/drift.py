@@ -193,7 +193,8 @@ class DriftProfile:
         self.text = [c for c in self.columns if c not in self.numeric]
         counts = value_counts(baseline, current, self.columns)
         self.counts = counts.persist() if persist else counts
-        self.wide = _wide(self.counts)
+        wide = _wide(self.counts)
+        self.wide = wide.persist() if persist else wide
         self.baseline = baseline.select(*self.columns)
         self.current = current.select(*self.columns)
 
@@ -348,6 +349,7 @@ class DriftProfile:
             F.coalesce("n_empty_columns", F.lit(len(cols))).cast("long").alias("n_empty_columns"))
 
     def unpersist(self) -> None:
+        self.wide.unpersist()
         self.counts.unpersist()
 
 
