@@ -1,7 +1,7 @@
 """Delay regression: boosted trees with patience-based early stopping, metrics and importance.
 
-Spark ML's gradient-boosted trees stand in for the reference booster: squared error, the same
-tree count, depth, learning rate, row subsample and seed.  Spark's own validation stop uses a
+Spark ML's gradient-boosted trees with the delay model's training settings: squared error,
+up to 500 trees of depth 8, learning rate 0.05, row subsample 0.8 and seed 42.  Spark's own validation stop uses a
 tolerance rather than patience, so early stopping fits with a growing round budget, reads the
 per-round holdout error with ``evaluateEachIteration`` and applies the patience rule; a fit
 with the same seed and fewer rounds reproduces the longer fit's first rounds, so the final
@@ -23,7 +23,7 @@ from delaylens.operators.encoding import FlightFeatureEncoder
 
 @dataclass
 class BoosterParams:
-    """Tree-ensemble settings; the defaults are the published training configuration."""
+    """Tree-ensemble settings; the defaults are the delay model's training configuration."""
     max_rounds: int = 500
     max_depth: int = 8
     learning_rate: float = 0.05
