@@ -1,8 +1,8 @@
 """Delay regression: boosted trees with patience-based early stopping, metrics and importance.
 
 Spark ML's gradient-boosted trees with the delay model's training settings: squared error,
-up to 500 trees of depth 8, learning rate 0.05, row subsample 0.8 and seed 42.  Spark's own validation stop uses a
-tolerance rather than patience, so early stopping fits with a growing round budget, reads the
+up to 500 trees of depth 8, learning rate 0.05, row subsample 0.8 and seed 42.  Spark's own
+validation stop uses a tolerance rather than patience, so early stopping fits with a growing round budget, reads the
 per-round holdout error with ``evaluateEachIteration`` and applies the patience rule; a fit
 with the same seed and fewer rounds reproduces the longer fit's first rounds, so the final
 model is refitted to the best round.
@@ -32,7 +32,7 @@ class BoosterParams:
     patience: int = 20
     max_bins: int = 256
     # Spark's first tree carries full weight and its leaves are unregularised; a floor on rows
-    # per leaf keeps it from fitting noise (the published booster regularises leaves instead).
+    # per leaf keeps it from fitting noise (XGBoost-style boosters regularise leaf weights).
     min_rows_per_leaf: int = 100
     first_budget: int = 40
     extra: dict = field(default_factory=dict)
