@@ -3,7 +3,8 @@
 Every run of five words is hashed once; the leading bits of the hash choose one of ``BINS`` bins and
 each bin keeps its least hash.  An empty bin borrows from a bin that a hash of its own number
 picks, trying on until one is filled (optimal densification), so that equal sets fill their
-bins equally.  Of each bin the four low bits are kept.  The share of equal bins, corrected for
+bins equally.  A borrowed hash is hashed again with the borrower's number, so that short texts do not agree in
+all bins by one chance.  Of each bin the four low bits are kept.  The share of equal bins, corrected for
 bins that agree by chance, estimates the Jaccard similarity of two documents' word runs.
 """
 
@@ -34,7 +35,7 @@ def _filled(least: Column) -> Column:
 
 
 def _borrowed(bins: Column, i: Column) -> Column:
-    """What the empty bin ``i`` takes over; picks depend on bin numbers only."""
+    """The bin that the empty bin ``i`` borrows from; picks depend on bin numbers only."""
     def pick(attempt: int) -> Column:
         donor = bins[F.pmod(F.xxhash64(i, F.lit(attempt)), F.lit(BINS)).cast("int")]
         return F.when(_filled(donor), donor)
@@ -65,7 +66,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "packed")
             .withColumn(step, F.when(F.size(at) >= SHINGLE_WORDS, runs).otherwise(F.array(F.xxhash64(at))))
             .withColumn(step, F.sort_array(F.concat(at, marks)))
             .withColumn(step, F.filter(at, first_of_bin))
-            .withColumn(step, F.transform(at, lambda b, i: F.when(_filled(b), b).otherwise(_borrowed(at, i))))
+            .withColumn(step, F.transform(at, lambda b, i: F.when(_filled(b), b).otherwise(F.xxhash64(_borrowed(at, i), i))))
             .withColumn(into, F.transform(F.sequence(F.lit(0), F.lit(BINS // PER_WORD - 1)), pack))
             .drop(step))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.llm import language_id, toxicity
@@ -17,20 +17,22 @@ from delaylens.session import new_run_dir
 from delaylens.sources.tables import read_table
 
 
-def _fold(column: str, folds: int):
+def _fold(column: str, folds: int) -> Column:
     """Fold of an id: CRC-32 of its digits modulo ``folds``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
-def train_toxicity(spark: SparkSession, data_dir: str, usable=F.lit(True)) -> toxicity.ToxicityModel | None:
-    """The toxicity model of the labelled documents of a folder."""
-    sample = toxicity.labelled_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), usable)
-    return toxicity.train_model(sample)
+def train_toxicity(spark: SparkSession, data_dir: str, usable: Column | None = None) -> toxicity.ToxicityModel | None:
+    """The toxicity model of the labelled documents of a folder; ``usable`` may hold labels back."""
+    labels = read_table(spark, data_dir, "labels")
+    if usable is not None:
+        labels = labels.where(usable)
+    return toxicity.train_model(toxicity.labelled_sample(read_table(spark, data_dir, "documents"), labels))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a third of the documents is held out of training."""
-    model = train_toxicity(spark, data_dir, F.coalesce(_fold("doc_id", 3) != 1, F.lit(False)))
+    model = train_toxicity(spark, data_dir, _fold("doc_id", 3) != 1)
     scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
     return scored.select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
@@ -39,7 +41,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; a fifth of the documents is held out of training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    model = language_id.train_model(*language_id.labelled_sample(docs, F.coalesce(_fold("doc_id", 5) != 0, F.lit(False))))
+    model = language_id.train_model(*language_id.labelled_sample(docs.where(_fold("doc_id", 5) != 0)))
     return language_id.with_language(docs.drop("lang"), model).select(
         "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "language.*")
 

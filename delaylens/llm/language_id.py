@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Texts used for training, at most about so many of each language, and landmarks among them.
@@ -72,9 +72,9 @@ def train_model(texts: list[str | None], languages: list[str]) -> LanguageModel
     return LanguageModel(tuple(names), (to_features @ fitted).astype(np.float32), y_mean - x_mean @ fitted)
 
 
-def labelled_sample(docs: DataFrame, usable: Column) -> tuple[list[str], list[str]]:
+def labelled_sample(docs: DataFrame) -> tuple[list[str], list[str]]:
     """Texts and languages for training, ordered by language: a bounded sample hashed by ``doc_id``."""
-    known = docs.where(usable & F.col("text").isNotNull() & F.col("lang").isNotNull())
+    known = docs.where("text is not null and lang is not null")
     counts = known.groupBy("lang").count().collect()
     drawn = F.lit(False)
     for r in counts:

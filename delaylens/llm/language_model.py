@@ -3,8 +3,8 @@
 A token's probability is factored: first one of ``CLASSES`` classes, then a word group in the class, then the
 token in its group.  Class and group come from softmax models over the previous word group, the class
 before it (a skip feature) and a hash of both; a token's share in its group is its smoothed frequency.
-Frequent tokens are groups of their own or share one by hash; all others, unseen ones too, form
-the last group.
+The most frequent tokens are groups of their own; all others, unseen ones too, are grouped by a hash of
+their last two bytes, which keeps words of one language and form together.
 
 The corpus enters through exact counts of (context, group), gathered once over all training
 documents.  They stay distributed: each update sums the gradient over all tasks.
@@ -12,6 +12,7 @@ documents.  They stay distributed: each update sums the gradient over all tasks.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,13 +29,14 @@ CLASSES = 16
 PER_CLASS = 32
 GROUPS = CLASSES * PER_CLASS
 OWN_GROUPS = 256
-REST = GROUPS - 1
+FORMS = GROUPS - OWN_GROUPS
 PAIR_FEATURES = 4096
 # Frequent tokens that every task knows, at most.
 FREQUENT_TOKENS = 100_000
 UPDATES = 8
 RATE = 0.6
-DAMPING = 2.0
+# Weights with few observations hardly move, which keeps them from fitting chance.
+DAMPING = 20.0
 END = b"\n"
 
 _REMEMBERED = 300_000
@@ -45,12 +47,18 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
+def form(token: bytes) -> int:
+    """Number of a token's ending."""
+    return zlib.crc32(token[-2:]) % FORMS
+
+
 def token_counts(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """How often each token occurs: ``token`` (its 64-bit hash) and ``n``."""
+    """How often each token occurs: ``token`` (its 64-bit hash), its ``form`` and ``n``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         flush = lambda: pd.DataFrame({"token": np.array([xxhash.xxh64_intdigest(t) for t in seen], dtype="u8").view("i8"),
+                                      "form": np.fromiter(map(form, seen), dtype="i4", count=len(seen)),
                                       "n": np.fromiter(seen.values(), dtype="i8", count=len(seen))})
         for batch in batches:
             for text in batch["text"]:
@@ -60,25 +68,33 @@ def token_counts(spark: SparkSession, docs: DataFrame) -> DataFrame:
                     seen.clear()
         yield flush()
 
-    counted = docs.select("text").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInPandas(count, "token long, form int, n long").groupBy("token", "form").agg(
+        F.sum("n").alias("n"))
     return store(spark, counted, "token-counts")
 
 
 @dataclass
 class Vocabulary:
-    """Frequent tokens by hash with their counts and groups, the totals, and each group's unigram probability."""
+    """Frequent tokens by hash with their counts and groups, the totals, and what each group weighs.
+
+    A group weighs the counts of its tokens with one added to each, and one more for unseen tokens.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
     groups: np.ndarray
     total: int
     distinct: int
+    sizes: np.ndarray
 
     @property
     def mass(self) -> np.ndarray:
-        known = np.bincount(self.groups, self.counts + 1, minlength=GROUPS)
-        known[REST] = self.total + self.distinct + 1 - known.sum()
-        return np.maximum(known, 1e-9) / (self.total + self.distinct + 1)
+        return self.sizes / (self.total + self.distinct + 1)
+
+    def groups_of(self, codes: np.ndarray) -> np.ndarray:
+        """Group of each token from its code, see ``_Lookup``."""
+        frequent = np.append(self.groups, 0)[np.maximum(codes, -1)]
+        return np.where(codes < 0, OWN_GROUPS - 1 - codes, frequent)
 
 
 def frequent_tokens(counts: DataFrame) -> Vocabulary:
@@ -87,17 +103,27 @@ def frequent_tokens(counts: DataFrame) -> Vocabulary:
     least = (by_count.toPandas() if by_count.count() < 1_000_000 else by_count.limit(1_000_000).toPandas())
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     fitting = least[(least["tokens"].cumsum() <= FREQUENT_TOKENS) & (least["n"] >= 2)]["n"]
-    rows = counts.where(F.col("n") >= int(fitting.min())).toPandas() if len(fitting) else pd.DataFrame({"token": [], "n": []})
-    rows = rows.astype({"token": "i8", "n": "i8"}).sort_values(["n", "token"], ascending=[False, True])
+    rows = counts.where(F.col("n") >= int(fitting.min())).toPandas() if len(fitting) else pd.DataFrame({"token": [], "form": [], "n": []})
+    rows = rows.astype({"token": "i8", "n": "i8", "form": "i8"}).sort_values(["n", "token"], ascending=[False, True])
     rank = np.arange(len(rows))
-    shared = OWN_GROUPS + rows["token"].to_numpy() % (REST - OWN_GROUPS)
-    groups = np.where(rank < OWN_GROUPS, rank, shared)
+    groups = np.where(rank < OWN_GROUPS, rank, OWN_GROUPS + rows["form"].to_numpy())
+    sizes = np.ones(GROUPS)
+    own = rows.iloc[:OWN_GROUPS]
+    sizes[:len(own)] = own["n"] + 1
+    forms = counts.groupBy("form").agg(F.sum(F.col("n") + 1).alias("size")).toPandas()
+    sizes[OWN_GROUPS + forms["form"].to_numpy(dtype="i8")] += forms["size"].to_numpy(dtype="f8")
+    np.subtract.at(sizes, OWN_GROUPS + own["form"].to_numpy(), own["n"].to_numpy() + 1.0)
     order = np.argsort(rows["token"].to_numpy())
-    return Vocabulary(rows["token"].to_numpy()[order], rows["n"].to_numpy()[order], groups[order], int(total), int(distinct))
+    return Vocabulary(rows["token"].to_numpy()[order], rows["n"].to_numpy()[order], groups[order], int(total), int(distinct), sizes)
+
+
+def _hash(token: bytes) -> int:
+    digest = xxhash.xxh64_intdigest(token)
+    return digest - (digest >> 63 << 64)
 
 
 class _Lookup(dict):
-    """Place of each token in the vocabulary, or -1 - hash for a token that is not frequent."""
+    """Place of each frequent token in the vocabulary; -1 - form for any other token."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -106,21 +132,13 @@ class _Lookup(dict):
     def __missing__(self, token: bytes) -> int:
         if len(self) >= _REMEMBERED:
             self.clear()
-        digest = xxhash.xxh64_intdigest(token)
-        digest -= (digest >> 63) << 64
-        place = self._places.get(digest)
-        # Rare tokens keep their hash; the sign bit and this range keep the two apart.
-        self[token] = code = place if place is not None else digest | -(1 << 63)
+        self[token] = code = self._places.get(_hash(token), -1 - form(token))
         return code
 
-    def rare_hash(self, token: bytes) -> int:
-        digest = xxhash.xxh64_intdigest(token)
-        return digest - ((digest >> 63) << 64)
-
 
 def _contexts(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Previous group and the class before it for each token; a text starts after two end marks."""
-    before = np.concatenate([[REST, REST], groups])
+    """Previous group and the class before it for each token; a text starts after two of the last group."""
+    before = np.concatenate([[GROUPS - 1] * 2, groups])
     return before[1:-1], before[:-2] // PER_CLASS
 
 
@@ -129,12 +147,12 @@ def context_counts(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lookup, groups_of = _Lookup(shared.value), np.append(shared.value.groups, REST)
+        lookup = _Lookup(shared.value)
         cells = np.zeros(GROUPS * CLASSES * GROUPS, dtype=np.int32)
         for batch in batches:
             for text in batch["text"]:
                 codes = np.fromiter(map(lookup.__getitem__, tokens(text)), dtype=np.int64)
-                groups = groups_of[np.where(codes < 0, -1, codes)]
+                groups = shared.value.groups_of(codes)
                 previous, skipped = _contexts(groups)
                 np.add.at(cells, (previous * CLASSES + skipped) * GROUPS + groups, 1)
         used = np.flatnonzero(cells)
@@ -236,7 +254,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
     @F.pandas_udf(schema)
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words, fitted = shared.value
-        lookup, groups_of = _Lookup(words), np.append(words.groups, REST)
+        lookup = _Lookup(words)
         frequency = np.log10(words.counts + 1.0)
         log_group, log_mass = fitted.log_group(), np.log(words.mass)
         for texts in batches:
@@ -245,21 +263,21 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
                 parts = tokens(text)
                 codes = np.fromiter(map(lookup.__getitem__, parts), dtype=np.int64, count=len(parts))
                 rare = codes < 0
-                groups = groups_of[np.where(rare, -1, codes)]
+                groups = words.groups_of(codes)
                 gain = 0.0
                 previous, skipped = _contexts(groups)
                 for at in range(0, len(groups), 8192):
                     g, p, s = (x[at:at + 8192] for x in (groups, previous, skipped))
                     by_class = fitted.log_class(p, s)[np.arange(len(g)), g // PER_CLASS]
                     gain += float((by_class + log_group[p, g] - log_mass[g]).sum())
-                hashes = [lookup.rare_hash(parts[i]) for i in np.flatnonzero(rare)]
+                hashes = [_hash(parts[i]) for i in np.flatnonzero(rare)]
                 rows.append((len(parts), len(parts) - len(hashes), float(frequency[codes[~rare]].sum()), gain / np.log(10), hashes))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "known", "gain", "rare"])
 
     keys = [c for c in docs.columns if c != "text"]
     measured = store(spark, docs.select(F.struct(*keys).alias("keys"), measure("text").alias("m"),
                                         F.monotonically_increasing_id().alias("row")), "text-measures")
-    rest = (measured.select("row", F.explode("m.rare").alias("token")).join(counts, "token")
+    rest = (measured.select("row", F.explode("m.rare").alias("token")).join(counts.select("token", "n"), "token")
             .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
     per_token = float(np.log10(vocabulary.total + vocabulary.distinct + 1))
     base = F.col("m.known") + F.coalesce("logs", F.lit(0.0)) - F.col("m.n_tokens") * per_token

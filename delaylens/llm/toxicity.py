@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Labelled texts used for training, at most about so many of each class.
@@ -172,9 +172,9 @@ def train_model(sample: pd.DataFrame, threshold: float = THRESHOLD) -> ToxicityM
     return ToxicityModel(toxic, ordinary, tuple(weights))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column) -> pd.DataFrame:
-    """Texts and labels for training: a bounded sample, hashed by ``doc_id``, of the ``usable`` labels."""
-    known = labels.where(usable & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
+    """Texts and labels for training: a bounded sample, hashed by ``doc_id``."""
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, F.lit(TOXIC_SAMPLE / max(1, counts.get(1, 0)))).otherwise(
         F.lit(ORDINARY_SAMPLE / max(1, counts.get(0, 0))))
