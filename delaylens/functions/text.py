@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's \s is exactly space, tab, newline, carriage return, form feed and vertical tab.
-_BLANK = r"^\s*$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_BLANK = r"\A\s*\z"
+_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _OBJECT_START = r"^\s*\{"
 
 
@@ -23,16 +23,20 @@ def is_blank(text) -> Column:
 
 def strip_whitespace(text) -> Column:
     """Remove surrounding white space of every kind (Spark's ``trim`` removes spaces only)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(text), r"\A\s+|\s+\z", "")
 
 
 def decimal_value(text) -> Column:
     """The number in a text that is a finite decimal (``12``, ``-3.5``, ``12.50``), else null."""
     s = strip_whitespace(text)
-    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    number = s.try_cast("double")
+    return F.when(s.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def is_json_object(text) -> Column:
     """True when the text parses as exactly one JSON object; false for null."""
     t = _col(text)
-    return F.coalesce(t.rlike(_OBJECT_START) & F.try_parse_json(t).isNotNull(), F.lit(False))
+    # The parser ignores what follows a complete value; inside a list and inside an object it cannot.
+    in_list = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    return F.coalesce(t.rlike(_OBJECT_START) & in_list & in_object, F.lit(False))

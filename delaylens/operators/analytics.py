@@ -81,6 +81,28 @@ def delay_cause_totals(clean: DataFrame) -> DataFrame:
     return rank_small(out, [F.col("total_minutes").desc(), F.col("cause").asc()])
 
 
+def airline_delay_causes(clean: DataFrame) -> DataFrame:
+    """Delay minutes by cause per carrier and year, and each cause's share (null without delays)."""
+    sums = clean.groupBy(S.CARRIER, "Year").agg(*[F.sum(F.coalesce(c, F.lit(0.0))).alias(c) for c in S.CAUSE_COLUMNS])
+    total = sum((F.col(c) for c in S.CAUSE_COLUMNS[1:]), F.col(S.CAUSE_COLUMNS[0]))
+    shares = {"CarrierDelay": "carrier_share", "WeatherDelay": "weather_share", "NASDelay": "nas_share",
+              "SecurityDelay": "security_share", "LateAircraftDelay": "late_aircraft_share"}
+    return sums.withColumn("total_minutes", total).select("*", *[
+        F.when(F.col("total_minutes") != 0, F.col(c) / F.col("total_minutes")).alias(name) for c, name in shares.items()])
+
+
+def route_reliability_trend(clean: DataFrame, min_flights: int = 500) -> DataFrame:
+    """Monthly flights and on-time share of routes with at least ``min_flights`` flights in all.
+
+    Months are aggregated first; the totals by route are taken from that small table.
+    """
+    monthly = (clean.where(F.col("route").isNotNull()).groupBy("route", "Year", "Month")
+               .agg(F.count(F.lit(1)).alias("n_flights"), F.count_if(F.col(S.DELAY) < 15).alias("on_time")))
+    in_all = F.sum("n_flights").over(Window.partitionBy("route"))
+    return (monthly.withColumn("in_all", in_all).where(F.col("in_all") >= min_flights)
+            .select("route", "Year", "Month", "n_flights", (F.col("on_time") * 100.0 / F.col("n_flights")).alias("on_time_pct")))
+
+
 def busiest_routes(clean: DataFrame, k: int = 10) -> DataFrame:
     per = (clean.where(F.col("route").isNotNull())
            .groupBy("route").agg(F.count(F.lit(1)).alias("n_flights")))

@@ -18,7 +18,7 @@ def derive_airports(clean: DataFrame) -> DataFrame:
     those the name on the earliest FlightDate, ties to the smallest name.
 
     Both sides are stacked into ``(code, side, date, city)`` rows and reduced with
-    ``min(struct(side, date, city))`` per code: a partial aggregate, so a hub airport costs
+    the least of side, date (missing dates last) and city per code: a partial aggregate, so a hub airport costs
     one row per task before the shuffle.
     """
     sides = clean.select(F.inline(F.array(
@@ -27,7 +27,7 @@ def derive_airports(clean: DataFrame) -> DataFrame:
         F.struct(F.col("Dest").alias("code"), F.lit(1).alias("side"),
                  F.col("FlightDate").alias("date"), F.col("DestCityName").alias("city")))))
     usable = sides.where(F.col("code").isNotNull() & F.col("city").isNotNull() & (F.col("city") != ""))
-    best = usable.groupBy("code").agg(F.min(F.struct("side", "date", "city")).alias("_best"))
+    best = usable.groupBy("code").agg(F.min(F.struct("side", F.col("date").isNull().alias("undated"), "date", "city")).alias("_best"))
     return best.select("code", F.col("_best.city").alias("city_name"))
 
 

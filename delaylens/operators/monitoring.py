@@ -74,7 +74,10 @@ def delay_prediction_histogram(log: DataFrame, bins: int = 30) -> DataFrame:
             F.lit(0).alias("bin"), F.lit(float(lo)).alias("lower"), F.lit(float(hi)).alias("upper"), "n_values")
         return out
     width = (hi - lo) / bins
-    idx = F.least(F.floor((F.col("value") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1))
+    guess = F.floor((F.col("value") - F.lit(lo)) / F.lit(width)).cast("int")
+    # Rounding may put a value on an edge one bin off; the edges decide.
+    idx = F.least(guess - (F.col("value") < F.lit(lo) + guess * F.lit(width)).cast("int")
+                  + (F.col("value") >= F.lit(lo) + (guess + 1) * F.lit(width)).cast("int"), F.lit(bins - 1))
     counts = values.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n_values"))
     edges = spark.range(bins).select(
         F.col("id").cast("int").alias("bin"),

@@ -134,11 +134,12 @@ def airline_sentiment(scored: DataFrame) -> DataFrame:
 
 
 def sentiment_extremes(summary: DataFrame, k: int = 3) -> DataFrame:
-    """The k best and k worst airlines by score; an airline may be on both sides."""
+    """The k best and k worst airlines by score, best first on each side; an airline may be on both."""
     best = top_k(summary.select("airline", "sentiment_score"),
                  [F.col("sentiment_score").desc_nulls_last(), F.col("airline").asc()], k)
     worst = top_k(summary.select("airline", "sentiment_score"),
                   [F.col("sentiment_score").asc_nulls_last(), F.col("airline").asc()], k)
+    worst = rank_small(worst.drop("rank"), [F.col("sentiment_score").desc_nulls_last(), F.col("airline").asc()])
     return (best.select(F.lit("best").alias("side"), "rank", "airline", "sentiment_score")
             .unionByName(worst.select(F.lit("worst").alias("side"), "rank", "airline", "sentiment_score")))
 

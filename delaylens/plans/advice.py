@@ -70,14 +70,18 @@ def enrich_request_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_predictions(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Append one log record per admitted distinct request (stand-in prediction) and return
-    the appended records read back from the log."""
+    those records, without what the log held before."""
     log_path = log_path or f"{new_run_dir(spark, 'prediction-log')}/log"
     reqs = RQ.admitted(_requests(spark, data_dir))
     scored = RQ.request_features(reqs, keep=["requested_at", "flight_date", "dep_time", "airline"]) \
         .withColumn("predicted_delay", RQ.stand_in_delay())
     records = delay_log_records(scored, read_table(spark, data_dir, "carriers"))
-    append_prediction_log(records, log_path)
-    return read_prediction_log(spark, log_path)
+    # Written on their own first, so that what is appended and what is returned are the same rows.
+    run = f"{new_run_dir(spark, 'logged-predictions')}/records"
+    append_prediction_log(records, run)
+    logged = read_prediction_log(spark, run)
+    append_prediction_log(logged, log_path)
+    return logged
 
 
 # DuckDB reference SQL for the request jobs, over ``delay_requests``, ``reviews``,

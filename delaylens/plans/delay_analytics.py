@@ -49,6 +49,16 @@ def worst_routes(spark: SparkSession, data_dir: str, year: int = BASELINE_YEAR,
     return A.worst_routes(clean_year(spark, data_dir, year), k, min_flights)
 
 
+def airline_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose delays are whose: minutes by cause per carrier and year."""
+    return A.airline_delay_causes(clean_flights(spark, data_dir))
+
+
+def route_reliability_trend(spark: SparkSession, data_dir: str, min_flights: int = 100) -> DataFrame:
+    """How punctuality develops, month by month, on routes that are flown often enough."""
+    return A.route_reliability_trend(clean_flights(spark, data_dir), min_flights)
+
+
 def yearly_delay_dashboard(spark: SparkSession, data_dir: str, year: int = BASELINE_YEAR) -> DataFrame:
     """All dashboard views of one year from one scan (long format: view, key, measures)."""
     return A.yearly_dashboard(clean_year(spark, data_dir, year))
@@ -132,3 +142,17 @@ SELECT route, n_flights, avg_delay, CAST(ROW_NUMBER() OVER (ORDER BY avg_delay D
 FROM (SELECT route, COUNT(*) AS n_flights, AVG(DepDelayMinutes) AS avg_delay
       FROM yr WHERE route IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 500)
 ORDER BY avg_delay DESC, route LIMIT 10""", BASELINE_YEAR)
+
+AIRLINE_DELAY_CAUSES_SQL = with_clean("""
+SELECT *, CarrierDelay / NULLIF(total_minutes, 0) AS carrier_share, WeatherDelay / NULLIF(total_minutes, 0) AS weather_share,
+       NASDelay / NULLIF(total_minutes, 0) AS nas_share, SecurityDelay / NULLIF(total_minutes, 0) AS security_share,
+       LateAircraftDelay / NULLIF(total_minutes, 0) AS late_aircraft_share
+FROM (SELECT *, CarrierDelay + WeatherDelay + NASDelay + SecurityDelay + LateAircraftDelay AS total_minutes
+      FROM (SELECT Marketing_Airline_Network, Year, SUM(CarrierDelay) AS CarrierDelay, SUM(WeatherDelay) AS WeatherDelay,
+                   SUM(NASDelay) AS NASDelay, SUM(SecurityDelay) AS SecurityDelay, SUM(LateAircraftDelay) AS LateAircraftDelay
+            FROM clean GROUP BY 1, 2))""")
+
+ROUTE_RELIABILITY_TREND_SQL = with_clean("""
+SELECT route, Year, Month, COUNT(*) AS n_flights,
+       100.0 * COUNT(*) FILTER (WHERE DepDelayMinutes < 15) / COUNT(*) AS on_time_pct
+FROM clean WHERE route IN (SELECT route FROM clean GROUP BY 1 HAVING COUNT(*) >= 100) GROUP BY 1, 2, 3""")

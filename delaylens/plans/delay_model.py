@@ -45,9 +45,11 @@ def train_test_split(spark: SparkSession, data_dir: str, year: int = BASELINE_YE
 
 
 def validation_holdout(spark: SparkSession, data_dir: str, year: int = BASELINE_YEAR) -> DataFrame:
-    """Sizes of the fit, holdout and test sets."""
+    """Sizes of the fit, holdout and test sets; a set without rows counts 0."""
     roles = SM.validation_holdout(train_test_split(spark, data_dir, year), SEED)
-    return roles.groupBy("role").agg(F.count(F.lit(1)).alias("n_rows"))
+    names = spark.createDataFrame([("fit",), ("holdout",), ("test",)], "role string")
+    sizes = roles.groupBy("role").agg(F.count(F.lit(1)).alias("n_rows"))
+    return names.join(sizes, "role", "left").select("role", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
 
 def _fit_rows(spark: SparkSession, data_dir: str, year: int = BASELINE_YEAR) -> DataFrame:

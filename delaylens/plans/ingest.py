@@ -38,14 +38,12 @@ def flight_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_flight_months(spark: SparkSession, data_dir: str, target: str | None = None,
                          landed: DataFrame | None = None) -> DataFrame:
     """Load the landed rows into a month-partitioned table (appending only requested months
-    it lacks), run the load a second time to confirm it adds nothing, print the audit and
-    return rows per held month."""
+    it lacks), print the audit and return rows per held month."""
     target = target or f"{new_run_dir(spark, 'ingest')}/flights"
     landed = landed if landed is not None else read_flights(spark, data_dir)
     added = IN.incremental_append(spark, landed, target, INGEST_MONTHS)
-    again = IN.incremental_append(spark, landed, target, INGEST_MONTHS)
     audit = IN.ingest_audit(spark.read.parquet(target)).first()
-    print(f"ingest: {added} months appended, rerun appended {again}; "
+    print(f"ingest: {added} months appended; "
           f"table holds {audit['n_rows']} rows in {audit['n_months']} months")
     return IN.held_months(spark, target)
 

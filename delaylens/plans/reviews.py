@@ -139,7 +139,8 @@ summary AS (
 AIRLINE_SENTIMENT_SQL = _SUMMARY_SQL + "\nSELECT * FROM summary"
 
 SENTIMENT_EXTREMES_SQL = _SUMMARY_SQL + """
-SELECT side, CAST(rn AS INTEGER) AS rank, airline, sentiment_score FROM (
+SELECT side, CAST(ROW_NUMBER() OVER (PARTITION BY side ORDER BY sentiment_score DESC, airline) AS INTEGER) AS rank,
+       airline, sentiment_score FROM (
   SELECT 'best' AS side, ROW_NUMBER() OVER (ORDER BY sentiment_score DESC, airline) AS rn, airline, sentiment_score
   FROM summary
   UNION ALL

@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens import schemas as S
-from delaylens.sources.landed import drop_unnamed, trim_names, typed_scan
-
-LANDED_TYPES = {**{c: t for c, t in S.RAW_FLIGHT_TYPES.items()}, **S.EXTRA_LANDED_TYPES}
+from delaylens.sources.landed import drop_unnamed, trim_names
+from delaylens.sources.prediction_log import path_exists
 
 
 def month_range(start: tuple[int, int], end: tuple[int, int]) -> list[tuple[int, int]]:
@@ -30,12 +28,14 @@ def requested_months(spark: SparkSession, months: list[tuple[int, int]]) -> Data
 
 
 def existing_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct (Year, Month) held by a table; an absent or unreadable table holds none."""
-    try:
-        return spark.read.parquet(path).select("Year", "Month").where(
-            F.col("Year").isNotNull() & F.col("Month").isNotNull()).distinct()
-    except Exception:
+    """Distinct (Year, Month) held by a table; an absent table holds none.
+
+    A table that is there but cannot be read is an error: taking it for empty would load it twice.
+    """
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "Year int, Month int")
+    return spark.read.parquet(path).select("Year", "Month").where(
+        F.col("Year").isNotNull() & F.col("Month").isNotNull()).distinct()
 
 
 def missing_partitions(requested: DataFrame, existing: DataFrame) -> DataFrame:
@@ -46,16 +46,15 @@ def missing_partitions(requested: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def prepare_landed(landed: DataFrame) -> DataFrame:
-    """Trim names, drop blank-header columns and apply the declared landed types."""
-    df = drop_unnamed(trim_names(landed))
-    types = {c: t for c, t in LANDED_TYPES.items() if c in df.columns}
-    return typed_scan(df, types)
+    """Trim names and drop blank-header columns; all others keep their values and types."""
+    return drop_unnamed(trim_names(landed))
 
 
 def incremental_append(spark: SparkSession, landed: DataFrame, target: str,
                        months: list[tuple[int, int]]) -> int:
-    """Append landed rows of requested months the target lacks; returns the months appended.
+    """Append landed rows of requested months the target lacks; returns the number of months added.
 
+    A month without landed rows does not count.
     An empty load into an empty target is an error.
     """
     existing = existing_partitions(spark, target)
@@ -67,14 +66,14 @@ def incremental_append(spark: SparkSession, landed: DataFrame, target: str,
     if n_missing == 0:
         missing.unpersist()
         return 0
-    has_rows = rows.limit(1).count() > 0
-    if not has_rows and held_before == 0:
+    added = rows.select("Year", "Month").distinct().count()
+    if not added and held_before == 0:
         missing.unpersist()
         raise ValueError("nothing to load: no landed rows for the requested months and the target is empty")
-    if has_rows:
+    if added:
         rows.write.mode("append").partitionBy("Year", "Month").parquet(target)
     missing.unpersist()
-    return n_missing
+    return added
 
 
 def ingest_audit(df: DataFrame) -> DataFrame:
@@ -85,8 +84,6 @@ def ingest_audit(df: DataFrame) -> DataFrame:
 
 def held_months(spark: SparkSession, target: str) -> DataFrame:
     """Rows per (Year, Month) held by the target table."""
-    try:
-        df = spark.read.parquet(target)
-    except Exception:
+    if not path_exists(spark, target):
         return spark.createDataFrame([], "Year int, Month int, n_rows bigint")
-    return df.groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("n_rows"))
+    return spark.read.parquet(target).groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("n_rows"))

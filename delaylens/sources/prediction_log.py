@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from delaylens import schemas as S
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -21,7 +21,7 @@ def read_prediction_log(spark: SparkSession, path: str, fmt: str = "parquet") ->
     A CSV log is read with its declared schema (JSON payloads keep their doubled quotes) and
     text timestamps are parsed leniently; unparseable times become null.
     """
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], S.PREDICTION_LOG_SCHEMA)
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)

@@ -19,6 +19,8 @@ PAIRS = [
     (delay_analytics.delay_cause_totals, delay_analytics.DELAY_CAUSE_TOTALS_SQL),
     (delay_analytics.busiest_routes, delay_analytics.BUSIEST_ROUTES_SQL),
     (delay_analytics.worst_routes, delay_analytics.WORST_ROUTES_SQL),
+    (delay_analytics.airline_delay_causes, delay_analytics.AIRLINE_DELAY_CAUSES_SQL),
+    (delay_analytics.route_reliability_trend, delay_analytics.ROUTE_RELIABILITY_TREND_SQL),
     (monitoring.prediction_log_stats, monitoring.PREDICTION_LOG_STATS_SQL),
     (monitoring.predictions_by_model, monitoring.PREDICTIONS_BY_MODEL_SQL),
     (monitoring.daily_prediction_counts, monitoring.DAILY_PREDICTION_COUNTS_SQL),
