@@ -256,7 +256,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
         words, fitted = shared.value
         lookup = _Lookup(words)
         frequency = np.log10(words.counts + 1.0)
-        log_group, log_mass = fitted.log_group(), np.log(words.mass)
+        # Both tables cover every context, so a token costs two look-ups.
+        log_class = fitted.log_class(*np.divmod(np.arange(GROUPS * CLASSES), CLASSES))
+        log_group = fitted.log_group() - np.log(words.mass)
         for texts in batches:
             rows = []
             for text in texts:
@@ -264,12 +266,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
                 codes = np.fromiter(map(lookup.__getitem__, parts), dtype=np.int64, count=len(parts))
                 rare = codes < 0
                 groups = words.groups_of(codes)
-                gain = 0.0
                 previous, skipped = _contexts(groups)
-                for at in range(0, len(groups), 8192):
-                    g, p, s = (x[at:at + 8192] for x in (groups, previous, skipped))
-                    by_class = fitted.log_class(p, s)[np.arange(len(g)), g // PER_CLASS]
-                    gain += float((by_class + log_group[p, g] - log_mass[g]).sum())
+                gain = float((log_class[previous * CLASSES + skipped, groups // PER_CLASS] + log_group[previous, groups]).sum())
                 hashes = [_hash(parts[i]) for i in np.flatnonzero(rare)]
                 rows.append((len(parts), len(parts) - len(hashes), float(frequency[codes[~rare]].sum()), gain / np.log(10), hashes))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "known", "gain", "rare"])
