@@ -264,6 +264,23 @@ class DriftProfile:
         methods = spark.createDataFrame([(c,) for c in self.columns], "column string")
         return methods.join(out, "column", "left").select("column", "method", "score", "threshold", "drift")
 
+    def distances(self) -> DataFrame:
+        """Distance per column whatever the number of rows: ``column, n_baseline, n_current, method, score, drift``.
+
+        Numeric columns with more than 5 distinct baseline values use Wasserstein, the rest
+        Jensen-Shannon; without values on a side, score and drift are null.
+        """
+        seen = self.wide.groupBy("column").agg(F.first("tot_b").alias("n_baseline"), F.first("tot_c").alias("n_current"),
+                                               F.first("k_b").alias("k_b"))
+        sizes = self._all_columns(seen, self.columns)
+        measured = (F.col("column").isin(*self.numeric) if self.numeric else F.lit(False)) & (F.col("k_b") > MIN_NUMERIC_DISTINCT)
+        method = F.when(measured, F.lit("wasserstein")).otherwise(F.lit("jensenshannon"))
+        scores = (wasserstein_scores(self._only(self.wide, self.numeric)).withColumn("method", F.lit("wasserstein"))
+                  .unionByName(jensen_shannon_scores(self.wide).withColumn("method", F.lit("jensenshannon"))))
+        return sizes.withColumn("method", method).join(scores, ["column", "method"], "left").select(
+            "column", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_baseline", "n_current")],
+            "method", "score", "drift")
+
     def column_summary(self) -> DataFrame:
         """Per side and column: counts, distinct values, numeric range, mean, sample deviation,
         interpolated quartiles, or the most common text value (ties to the smallest)."""

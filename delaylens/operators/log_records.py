@@ -35,15 +35,17 @@ def delay_log_records(scored: DataFrame, carriers: DataFrame, predicted: str = "
         extra.alias("extra"))
 
 
-def sentiment_log_records(scored: DataFrame, when_col: str = "scored_at",
-                          model_type: str = S.SENTIMENT_MODEL_TYPE) -> DataFrame:
-    """One log record per scored review: text cut to 200 characters, scores to 4 decimals."""
-    features = F.to_json(F.struct(F.substring(F.col("text"), 1, TEXT_LOG_CHARS).alias("text")), _JSON_OPTS)
+def sentiment_log_records(scored: DataFrame, seconds: float, when_col: str = "scored_at",
+                          model_type: str = S.SENTIMENT_MODEL_TYPE, text_chars: int = TEXT_LOG_CHARS) -> DataFrame:
+    """One log record per scored review: the start of its text, scores to 4 decimals, and the
+    ``seconds`` that scoring took per review."""
+    features = F.to_json(F.struct(F.substring(F.col("text"), 1, text_chars).alias("text")), _JSON_OPTS)
     extra = F.to_json(F.struct(
         F.round("confidence", 4).alias("confidence"),
         F.struct(F.round("score_negative", 4).alias("negative"),
                  F.round("score_neutral", 4).alias("neutral"),
-                 F.round("score_positive", 4).alias("positive")).alias("scores")), _JSON_OPTS)
+                 F.round("score_positive", 4).alias("positive")).alias("scores"),
+        F.lit(round(seconds, 3)).alias("inference_time_sec")), _JSON_OPTS)
     return scored.select(F.col(when_col).cast("timestamp").alias("timestamp"),
                          F.lit(model_type).alias("model_type"),
                          F.col("sentiment").alias("prediction"),

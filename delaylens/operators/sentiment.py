@@ -9,8 +9,10 @@ data flow (batching, softmax, aggregation), not sentiment accuracy.
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,19 +82,26 @@ def softmax_label(logits: Column) -> list[Column]:
     return [label, confidence, *probs]
 
 
-def score_reviews(reviews: DataFrame, model: LogitsModel = hash_logits,
-                  max_chars: int | None = MAX_CHARS, keep_text: bool = False) -> DataFrame:
+def score_reviews(reviews: DataFrame, model: LogitsModel | PipelineModel = hash_logits,
+                  max_chars: int | None = MAX_CHARS, keep_text: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Score each distinct review: ``sentiment, confidence, score_negative/neutral/positive``.
 
+    ``model`` is a function of the text column, or a fitted pipeline that reads ``prepared_text`` and adds
+    ``rawPrediction``.  ``keep`` names further columns of ``reviews`` to return.
+
     Blank reviews are not scored by the model: neutral with confidence 1 and scores 0, 1, 0.
     """
     prepared = prepare_review_text(distinct_reviews(reviews), max_chars)
-    with_logits = prepared.withColumn("_logits", model(F.col("prepared_text")))
+    if isinstance(model, PipelineModel):
+        with_logits = model.transform(prepared).withColumn("_logits", vector_to_array("rawPrediction"))
+    else:
+        with_logits = prepared.withColumn("_logits", model(F.col("prepared_text")))
     label, conf, p0, p1, p2 = softmax_label(F.col("_logits"))
     blank = F.col("is_blank")
     cols = [F.col("review_id"), F.col("airline")]
     if keep_text:
         cols.append(F.col("text"))
+    cols += [F.col(c) for c in keep]
     cols += [
         F.when(blank, F.lit("neutral")).otherwise(label).alias("sentiment"),
         F.when(blank, F.lit(1.0)).otherwise(conf).alias("confidence"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens import schemas as S
 from delaylens.operators import advice as AD
 from delaylens.operators import requests as RQ
 from delaylens.operators.dimensions import airport_dimension as _airport_dimension
@@ -68,6 +69,22 @@ def enrich_request_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("request_id", "airline_name", "origin_label", "dest_label")
 
 
+def request_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past delays of the same carrier on the same route for each admitted request.
+
+    Flights are summed up per carrier and route before the join, so a busy hub costs no more than a quiet one.
+    """
+    minutes = F.col(S.DELAY)
+    route = [S.CARRIER, "Origin", "Dest"]
+    past = clean_flights(spark, data_dir).groupBy(*route).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(minutes).alias("avg_delay"), F.median(minutes).alias("median_delay"),
+        (F.count_if(minutes < 15) * 100.0 / F.count(F.lit(1))).alias("on_time_pct"))
+    asked = RQ.admitted(_requests(spark, data_dir)).select(
+        "request_id", *[F.col(c).alias(r) for c, r in zip(("airline", "origin", "dest"), route)])
+    return asked.join(past, route, "left").select(
+        "request_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_flights"), "avg_delay", "median_delay", "on_time_pct")
+
+
 def log_predictions(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Append one log record per admitted distinct request (stand-in prediction) and return
     those records, without what the log held before."""
@@ -166,3 +183,12 @@ SELECT r.request_id, c.name AS airline_name,
             THEN r.dest || ' — ' || d.city_name ELSE r.dest END AS dest_label
 FROM req r LEFT JOIN carriers c ON r.airline = c.code
 LEFT JOIN dim o ON r.origin = o.code LEFT JOIN dim d ON r.dest = d.code""")
+
+REQUEST_DELAY_HISTORY_SQL = with_clean(f""",
+past AS (SELECT Marketing_Airline_Network AS airline, Origin AS origin, Dest AS dest, COUNT(*) AS n,
+                AVG(DepDelayMinutes) AS avg_delay, median(DepDelayMinutes) AS median_delay,
+                100.0 * COUNT(*) FILTER (WHERE DepDelayMinutes < 15) / COUNT(*) AS on_time_pct
+         FROM clean GROUP BY 1, 2, 3)
+SELECT request_id, COALESCE(n, 0) AS n_flights, avg_delay, median_delay, on_time_pct
+FROM ({_DISTINCT_REQUESTS_SQL}) LEFT JOIN past USING (airline, origin, dest)
+WHERE distance BETWEEN 50 AND 6000 AND elapsed_time BETWEEN 20 AND 900""")

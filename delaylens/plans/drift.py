@@ -10,7 +10,9 @@ from delaylens.operators import drift as D
 from delaylens.plans.common import BASELINE_YEAR, CURRENT_YEAR, clean_flights
 from delaylens.plans.common import with_clean as _with_clean
 from delaylens.operators.prepare import filter_year
+from delaylens.functions.text import is_json_object
 from delaylens.session import new_run_dir
+from delaylens.sources.tables import read_table
 
 
 def periods(spark: SparkSession, data_dir: str, baseline_year: int = BASELINE_YEAR,
@@ -113,6 +115,50 @@ def monthly_drift_check(spark: SparkSession, data_dir: str, out_dir: str | None
     return report
 
 
+def drift_from_snapshot(spark: SparkSession, current: DataFrame, snapshot: str, next_snapshot: str) -> D.DriftProfile:
+    """Store ``current`` as the next baseline and compare it with the one stored before."""
+    current.write.parquet(next_snapshot)
+    return D.DriftProfile(spark.read.parquet(snapshot), spark.read.parquet(next_snapshot))
+
+
+def monthly_drift_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Drift of every month from the month before, as a run of the drift job each month finds it.
+
+    The first month only leaves its snapshot; with fewer than two months there are no rows.
+    """
+    out_dir = out_dir or new_run_dir(spark, "drift-history")
+    clean = clean_flights(spark, data_dir)
+    months = sorted((r["Year"], r["Month"]) for r in clean.select("Year", "Month").distinct().collect())
+    report_schema = "column string, method string, score double, threshold double, drift boolean, Year int, Month int"
+    spark.createDataFrame([], report_schema).write.parquet(f"{out_dir}/report")
+    before = None
+    for year, month in months:
+        snapshot = f"{out_dir}/snapshots/{year}-{month:02}"
+        rows = clean.where((F.col("Year") == year) & (F.col("Month") == month))
+        if before is None:
+            rows.write.parquet(snapshot)
+        else:
+            found = drift_from_snapshot(spark, rows, before, snapshot)
+            (found.report().withColumn("Year", F.lit(year)).withColumn("Month", F.lit(month))
+             .write.mode("append").parquet(f"{out_dir}/report"))
+            found.unpersist()
+        before = snapshot
+    return spark.read.schema(report_schema).parquet(f"{out_dir}/report").select(
+        "Year", "Month", "column", "method", "score", "threshold", "drift")
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str, year: int = BASELINE_YEAR) -> DataFrame:
+    """How far the inputs that the delay model is asked about lie from those it learned from."""
+    training = filter_year(clean_flights(spark, data_dir), year).select(*_S.MODEL_INPUTS)
+    kinds = ", ".join(f"{c} {'double' if c in _S.NUMERIC_FEATURES else 'string'}" for c in _S.MODEL_INPUTS)
+    served = (read_table(spark, data_dir, "prediction_log")
+              .where((F.col("model_type") == _S.DELAY_MODEL_TYPE) & is_json_object("features"))
+              .select(F.from_json("features", kinds).alias("inputs")).select("inputs.*"))
+    return D.DriftProfile(training, served, _S.MODEL_INPUTS).distances().select(
+        F.col("column").alias("input"), F.col("n_baseline").alias("n_training"), F.col("n_current").alias("n_serving"),
+        "method", "score", F.col("drift").alias("skewed"))
+
+
 # ------------------------------------------------------------------ DuckDB reference SQL
 # Baseline: clean flights of the baseline year in months present in the current year;
 # current: clean flights of the current year.  Built from the drift column lists.

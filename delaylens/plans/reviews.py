@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.functions.text import is_blank
 from delaylens.operators import sentiment as R
+from delaylens.operators.log_records import sentiment_log_records
 from delaylens.session import new_run_dir
+from delaylens.sources.prediction_log import append_prediction_log
 from delaylens.sources.sinks import read_csv_table, write_csv
 from delaylens.sources.tables import read_table
 
@@ -19,12 +23,15 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
+def _reject_reason() -> Column:
+    text = F.col("text")
+    return (F.when(is_blank(text), F.lit("blank"))
+            .when(F.length(text) > REVIEW_FORM_MAX_CHARS, F.lit("too_long")))
+
+
 def admit_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct review with ``reject_reason``: blank, too_long (> 500 characters) or null."""
-    text = F.col("text")
-    reason = (F.when(is_blank(text), F.lit("blank"))
-              .when(F.length(text) > REVIEW_FORM_MAX_CHARS, F.lit("too_long")))
-    return R.distinct_reviews(_reviews(spark, data_dir)).select("review_id", reason.alias("reject_reason"))
+    return R.distinct_reviews(_reviews(spark, data_dir)).select("review_id", _reject_reason().alias("reject_reason"))
 
 
 def prepare_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +43,21 @@ def score_reviews(spark: SparkSession, data_dir: str, model: R.LogitsModel = R.h
     return R.score_reviews(_reviews(spark, data_dir), model)
 
 
+def log_sentiment_predictions(spark: SparkSession, data_dir: str, log_path: str | None = None,
+                              model: R.LogitsModel = R.hash_logits) -> DataFrame:
+    """Score the reviews that the form admits, append one log record each, and return those records."""
+    run = new_run_dir(spark, "logged-sentiment")
+    submitted = _reviews(spark, data_dir).where(_reject_reason().isNull())
+    started = time.perf_counter()
+    (R.score_reviews(submitted, model, keep_text=True).withColumn("scored_at", F.current_timestamp())
+     .write.parquet(f"{run}/scored"))
+    seconds = time.perf_counter() - started
+    scored = spark.read.parquet(f"{run}/scored")
+    records = sentiment_log_records(scored, seconds / max(scored.count(), 1))
+    append_prediction_log(records, log_path or f"{run}/log")
+    return records
+
+
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sentiment_distribution(score_reviews(spark, data_dir))
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["flights", "airports", "carriers", "reviews", "prediction_log", "delay_requests"]
+TABLES = ["flights", "airports", "carriers", "reviews", "review_labels", "prediction_log", "delay_requests"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
