@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from delaylens.llm.common import free_name
 
 MIN_WORDS = 30
+# Tasks that share the occurrences of one unit, however common it is.
+SHARES = 8
 # Places between two units; nothing is taken out, so the units add up to the text.
 UNIT_START = r"(?<=\n)|(?<=[.!?][ \t])(?=\S)|(?<=[ \t])(?=\p{Lu})"
 
@@ -62,8 +64,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int
              .select("doc_id", "pos", *unit_digest(F.col("unit"))).where("worded").drop("worded"))
     place = F.struct("doc_id", "pos")
     firsts = (units.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first <> last").select("h1", "h2", "first"))
-    later = units.join(firsts, ["h1", "h2"]).where(place != F.col("first"))
+              .where("first <> last")
+              .select("h1", "h2", "first", F.explode(F.array(*map(F.lit, range(SHARES)))).alias("share")))
+    shared = units.withColumn("share", F.pmod(F.hash("doc_id", "pos"), F.lit(SHARES)))
+    later = shared.join(firsts, ["h1", "h2", "share"]).where(place != F.col("first"))
     id_name, places, removed = (free_name(docs, x) for x in ("repeat_id", "repeat_places", "removed"))
     by_doc = later.groupBy(F.col("doc_id").alias(id_name)).agg(F.collect_set("pos").alias(places))
 
