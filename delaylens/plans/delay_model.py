@@ -2,8 +2,8 @@
 
 A trained model is published under the shared folder, keyed by the flights table it was
 trained on and the training settings, with a one-row metadata table, the feature importance
-CSV and an appended run record.  Later jobs in the same deployment load the published model
-instead of training again; ``train_delay_model(force=True)`` retrains.
+CSV and an appended run record.  ``train_delay_model`` always trains; later jobs in the same
+deployment load the published model, and ``score_saved_model`` never trains one.
 """
 
 from __future__ import annotations
@@ -203,10 +203,10 @@ def load_model(spark: SparkSession, home: str) -> tuple[PipelineModel, dict]:
     return PipelineModel.load(f"{home}/model"), meta
 
 
-def train_delay_model(spark: SparkSession, data_dir: str, force: bool = False,
+def train_delay_model(spark: SparkSession, data_dir: str,
                       params: RG.BoosterParams = RG.BoosterParams()) -> DataFrame:
-    """Train (or reuse the identical published) model; one row of test metrics and best round."""
-    home = published_model(spark, data_dir, params, force=force)
+    """Train and publish a model and append a run record; one row of test metrics and best round."""
+    home = published_model(spark, data_dir, params, force=True)
     return spark.read.parquet(f"{home}/metadata").select(
         "model_type", "n_train", "n_test", "test_mae", "test_mse", "test_rmse", "test_r2", "best_iteration")
 
@@ -254,8 +254,12 @@ def _scored_requests(spark: SparkSession, data_dir: str, home: str) -> tuple[Dat
 
 
 def score_saved_model(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Admitted requests scored by a model loaded from disk, with its recorded type and size."""
-    home = home or published_model(spark, data_dir)
+    """Admitted requests scored by a model loaded from disk, with its recorded type and size.
+
+    Fails when no model was saved: ``home`` names its folder, by default the one that
+    ``train_delay_model`` publishes to.
+    """
+    home = home or published_model(spark, data_dir, train_if_missing=False)
     scored, meta = _scored_requests(spark, data_dir, home)
     return scored.select("request_id", "predicted_delay", F.lit(meta["model_type"]).alias("model_type"),
                          F.lit(int(meta["n_features"])).alias("n_features"))

@@ -10,7 +10,7 @@ from delaylens.operators import quality as Q
 from delaylens.operators import regression as RG
 from delaylens.operators.prepare import filter_year, prepare_flights
 from delaylens.plans.common import BASELINE_YEAR, CURRENT_YEAR
-from delaylens.plans.delay_model import publish_model
+from delaylens.plans.delay_model import model_home, publish_model
 from delaylens.plans.ingest import INGEST_MONTHS
 from delaylens.session import new_run_dir
 from delaylens.sources import ingest as IN
@@ -56,7 +56,8 @@ def monthly_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
                   f"{verdict['n_drifted']} of {verdict['n_columns']} columns drifted"))
     current.write.mode("overwrite").parquet(f"{out_dir}/next_baseline")
 
-    home = f"{out_dir}/model"
+    # Where the scoring jobs look for the model of these tables.
+    home = model_home(spark, data_dir, params)
     publish_model(spark, filter_year(stored, BASELINE_YEAR), home, params)
     meta = spark.read.parquet(f"{home}/metadata").first()
     steps.append(("train_and_publish", "ok",

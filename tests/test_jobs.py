@@ -3,6 +3,7 @@ restart), and a saved model that predicts the same after reloading."""
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,17 @@ def test_request_stream_equals_batch(spark, sf0001, small_model):
     key = ["request_id", "predicted_delay", "delay_status", "recommendation"]
     assert got.select(*key).exceptAll(batch.select(*key)).count() == 0
     assert batch.select(*key).exceptAll(got.select(*key)).count() == 0
+
+
+def test_scoring_without_a_saved_model_fails(spark, odd_dir):
+    with pytest.raises(FileNotFoundError, match="no saved delay model"):
+        DM.score_saved_model(spark, odd_dir)
+
+
+def test_every_training_leaves_a_run_record(spark, sf0001):
+    params = replace(SMALL, max_rounds=2, first_budget=2, patience=1)
+    runs = f"{DM.model_home(spark, sf0001, params).rsplit('/', 1)[0]}/runs"
+    DM.train_delay_model(spark, sf0001, params)
+    before = spark.read.parquet(runs).count()
+    assert DM.train_delay_model(spark, sf0001, params).count() == 1
+    assert spark.read.parquet(runs).count() == before + 1
