@@ -30,8 +30,9 @@ def align_months(baseline: DataFrame, current: DataFrame, month: str = "Month")
     """Baseline rows whose month occurs in the current period (a no-op without the column)."""
     if month not in baseline.columns or month not in current.columns:
         return baseline
-    months = current.select(month).where(F.col(month).isNotNull()).distinct()
-    return baseline.join(months, month, "left_semi")
+    # A dozen values at most; as a filter they reach the scan, and the baseline is not shuffled.
+    months = [r[0] for r in current.select(month).where(F.col(month).isNotNull()).distinct().collect()]
+    return baseline.where(F.col(month).isin(months))
 
 
 def numeric_columns(df: DataFrame, columns: list[str]) -> list[str]:

@@ -26,7 +26,9 @@ def stream_request_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or new_run_dir(spark, "request-stream")
     model, _ = load_model(spark, published_model(spark, data_dir))
     requests = J.file_stream(spark, table_path(data_dir, "delay_requests"), max_files_per_trigger=1)
-    query = J.request_scoring_query(requests, model, airline_sentiment(spark, data_dir),
+    # Stored once, or every micro-batch would score all reviews again.
+    airline_sentiment(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/airline_sentiment")
+    query = J.request_scoring_query(requests, model, spark.read.parquet(f"{out_dir}/airline_sentiment"),
                                     read_table(spark, data_dir, "carriers"), f"{out_dir}/out",
                                     f"{out_dir}/checkpoint")
     query.awaitTermination()
