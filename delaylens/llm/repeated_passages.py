@@ -1,51 +1,120 @@
-"""Removing passages that repeat across documents, by hashes of their smallest units.
+"""Removing passages that repeat across documents, by hashes of stretches of at least ``min_words`` words.
 
-Texts are cut into units at line ends, after sentences and before capitals, so that a passage has
-the same units wherever it stands.  Units are compared by a 128-bit digest of their letters and
-digits; the earliest occurrence of each digest stays.  Later ones go where at least
-``min_words`` words of them stand in a row; shorter runs are everyday phrases and stay.
+Texts may be cut at line and sentence ends, before capitals and, in long stretches without any of them, before
+words that their own hash picks, so that a passage has the same cuts wherever it stands.  From every cut a
+stretch runs to the first cut that makes it long enough, and one runs back to every cut.  Stretches are compared by
+a 96-bit digest of their letters and digits; the earliest occurrence of each stays and later ones go.  A passage
+thus loses all but the words before its first and after its last cut, and shorter repeats, everyday phrases, stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import unicodedata
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.llm.common import free_name
 
 MIN_WORDS = 30
-# Tasks that share the occurrences of one unit, however common it is.
+# Tasks that share the occurrences of one stretch, however common it is.
 SHARES = 8
-# Places between two units; nothing is taken out, so the units add up to the text.
-UNIT_START = r"(?<=\n)|(?<=[.!?][ \t])(?=\S)|(?<=[ \t])(?=\p{Lu})"
-
-REMOVED = "array<struct<start:int,end:int>>"
-
+# So many words in a row have a cut: before the one with the least hash when there is no other.
+WITHIN = 10
 
-def text_units(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), UNIT_START)
+# Characters of the texts that are hashed in one go, about.
+CHARS = 200_000
 
-
-def unit_digest(unit: Column) -> list[Column]:
-    """Two independent 64-bit hashes of a unit's letters and digits, whatever their case."""
-    plain = F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", " ")
-    plain = F.trim(plain)
-    return [F.xxhash64(plain).alias("h1"), F.xxhash64(F.lit(1), plain).alias("h2"), (F.length(plain) > 0).alias("worded")]
-
-
-def cut_runs(text: str, lengths: list[int], repeated: list[int], min_words: int) -> tuple[str, list[dict]]:
-    """The text without its long runs of repeated units, and their offsets in the original."""
-    again, spans, at, start = set(repeated), [], 0, None
-    for i, size in enumerate([*lengths, 0]):
-        if i in again and i < len(lengths):
-            start = at if start is None else start
-        elif start is not None:
-            if len(text[start:at].split()) >= min_words:
-                spans.append({"start": start, "end": at})
-            start = None
-        at += size
-    kept, at = [], 0
+LETTER, CAPITAL, SPACE, STOP = 1, 4, 8, 16
+REMOVED = "array<struct<start:int,end:int>>"
+STRETCHES = "h1 long, h2 int, start int, end int"
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """Kind and lower case of every character."""
+    chars = list(map(chr, range(0x110000)))
+    kinds = np.array([LETTER * (c.isalnum() or unicodedata.category(c)[0] == "M") + CAPITAL * c.isupper() + SPACE * c.isspace()
+                      for c in chars], dtype=np.uint8)
+    kinds[[ord(c) for c in "\n.!?。！？"]] |= STOP
+    return kinds, np.array([ord(c.lower()[0]) for c in chars], dtype=np.uint64)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ x >> np.uint64(32)
+
+
+_BASES = [0xD1342543DE82EF93, 0x2545F4914F6CDD1B]
+
+
+def _cuts(words: np.ndarray, natural: np.ndarray) -> np.ndarray:
+    """Numbers of the words before which a text may be cut, and the number of words."""
+    n, border = len(words), np.zeros(WITHIN - 1, dtype=np.uint64)
+    rank = np.concatenate([border, np.where(natural, np.uint64(0), words | np.uint64(1)), border])
+    least = np.minimum.reduce([rank[k:k + n + WITHIN - 1] for k in range(WITHIN)])
+    picked = np.maximum.reduce([least[k:k + n] for k in range(WITHIN)]) == rank[WITHIN - 1:WITHIN - 1 + n]
+    return np.append(np.flatnonzero(picked), n)
+
+
+def stretches(texts: list[str], min_words: int) -> list[np.ndarray]:
+    """Every stretch that is compared: number of its text, two hashes, start and end."""
+    kinds, lower = _characters()
+    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    offsets = np.cumsum(lengths + 1) - lengths - 1
+    kind = kinds[codes]
+    letter = (kind & LETTER) > 0
+    opens = letter.copy()
+    opens[1:] &= ~letter[:-1]
+    starts = np.flatnonzero(opens)
+    if not len(starts):
+        return [np.zeros(0, dtype=t) for t in ("i8", "i8", "i4", "i4", "i4")]
+    # A word's hash adds up its letters, each hashed with its place in the word.
+    at = np.arange(len(codes))
+    place = (at - np.maximum.accumulate(np.where(opens, at, 0))).astype(np.uint64)
+    words = _mix(np.add.reduceat(_mix(lower[codes] + (place << np.uint64(21)) + np.uint64(1)) * letter, starts))
+    of_text = np.searchsorted(offsets, starts, side="right") - 1
+    heads = np.append(np.diff(of_text, prepend=-1) > 0, True)
+    stops = np.searchsorted(np.flatnonzero(kind & STOP), starts)
+    cuts = _cuts(words, heads[:-1] | (np.diff(stops, prepend=0) > 0) | ((kind[starts] & CAPITAL) > 0))
+
+    least, n, here = max(min_words, 1), len(cuts), np.arange(len(cuts))
+    ahead, back = np.searchsorted(cuts, cuts + least), np.searchsorted(cuts, cuts - least, side="right") - 1
+    pairs = np.concatenate([(here * n + ahead)[ahead < n], (back * n + here)[(back >= 0) & (ahead[back] != here)]])
+    first, last = cuts[pairs // n], cuts[pairs % n]
+    inside = of_text[first] == of_text[last - 1]
+    first, last = first[inside], last[inside]
+    digests = []
+    for base, hashes in zip(_BASES, (words, _mix(words + np.uint64(1)))):
+        power = np.cumprod(np.full(len(words), base, dtype=np.uint64))
+        inverse = np.cumprod(np.full(len(words), pow(base, -1, 1 << 64), dtype=np.uint64))
+        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(hashes * power)])
+        digests.append(_mix((sums[last] - sums[first]) * inverse[first]))
+    # Between two words, white space and marks before it belong to the first one and marks after it to the second.
+    white = (kind & SPACE) > 0
+    gaps = np.flatnonzero(white & ~np.append(white[1:], False)) + 1
+    edges = np.append(np.minimum(gaps[np.searchsorted(gaps, np.append(0, starts[:-1]), side="right")], starts), 0)
+    text = of_text[first]
+    start = np.where(heads[first], 0, edges[first] - offsets[text])
+    end = np.where(heads[last], lengths[text], edges[last] - offsets[text])
+    return [text, digests[0].view("i8"), (digests[1] >> np.uint64(32)).astype("u4").view("i4"), start.astype("i4"), end.astype("i4")]
+
+
+def cut_spans(text: str, places: np.ndarray) -> tuple[str, list[dict]]:
+    """The text without some places (start and end in one number), and the offsets of what went."""
+    spans, kept, at = [], [], 0
+    for start, end in sorted(divmod(int(p), 1 << 32) for p in places):
+        if spans and start <= spans[-1]["end"]:
+            spans[-1]["end"] = max(end, spans[-1]["end"])
+        else:
+            spans.append({"start": start, "end": end})
     for span in spans:
         kept.append(text[at:span["start"]])
         at = span["end"]
@@ -57,27 +126,34 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int
 
     ``text`` loses the passages and ``removed`` (with trailing underscores when taken) holds their
     offsets in the original text, in code points, end exclusive.  Earlier means a smaller
-    ``doc_id``, then an earlier place.  Null texts stay null; documents without ``doc_id`` stay as they
-    are; rows that repeat a ``doc_id`` are treated alike; an empty table gives an empty result.
+    ``doc_id``, then an earlier place that ends before.  Null texts stay null; documents without ``doc_id`` stay as
+    they are; rows that repeat a ``doc_id`` are treated alike; an empty table gives an empty result.
     """
-    units = (docs.where("doc_id is not null").select("doc_id", F.posexplode(text_units(F.col("text"))).alias("pos", "unit"))
-             .select("doc_id", "pos", *unit_digest(F.col("unit"))).where("worded").drop("worded"))
-    place = F.struct("doc_id", "pos")
-    firsts = (units.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first <> last")
-              .select("h1", "h2", "first", F.explode(F.array(*map(F.lit, range(SHARES)))).alias("share")))
-    shared = units.withColumn("share", F.pmod(F.hash("doc_id", "pos"), F.lit(SHARES)))
-    later = shared.join(firsts, ["h1", "h2", "share"]).where(place != F.col("first"))
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column(0), batch.column(1).to_pylist()
+            ends = np.cumsum([len(t) for t in texts]) // CHARS
+            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+                row, *columns = stretches([texts[i] for i in rows], min_words)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows[row])), *map(pa.array, columns)],
+                                                 ["doc_id", "h1", "h2", "start", "end"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    parts = (docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+             .mapInArrow(hashed, f"doc_id {id_type}, {STRETCHES}"))
+    firsts = (parts.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("h1", "h2", "first", F.explode(F.array(*map(F.lit, range(SHARES)))).alias("share")))
+    shared = parts.withColumn("share", F.pmod(F.hash("doc_id", "start"), F.lit(SHARES)))
+    later = shared.join(firsts, ["h1", "h2", "share"]).where("doc_id > first.doc_id or start >= first.end")
     id_name, places, removed = (free_name(docs, x) for x in ("repeat_id", "repeat_places", "removed"))
-    by_doc = later.groupBy(F.col("doc_id").alias(id_name)).agg(F.collect_set("pos").alias(places))
+    by_doc = later.groupBy(F.col("doc_id").alias(id_name)).agg(
+        F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias(places))
 
     @F.pandas_udf(f"text string, removed {REMOVED}")
-    def cut(texts: pd.Series, lengths: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(t, []) if t is None or r is None else cut_runs(t, n, r, min_words)
-                             for t, n, r in zip(texts, lengths, repeated)], columns=["text", "removed"])
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(t, []) if t is None or r is None else cut_spans(t, r) for t, r in zip(texts, repeated)],
+                            columns=["text", "removed"])
 
-    lengths = F.when(F.col(places).isNotNull(), F.transform(text_units(F.col("text")), F.length))
-    joined = docs.join(by_doc, docs["doc_id"] == F.col(id_name), "left").withColumn(
-        places, cut(F.col("text"), lengths, F.col(places)))
+    joined = docs.join(by_doc, docs["doc_id"] == F.col(id_name), "left").withColumn(places, cut(F.col("text"), F.col(places)))
     return joined.select(*[F.col(places)["text"].alias(c) if c == "text" else docs[c] for c in docs.columns],
                          F.col(places)["removed"].alias(removed))

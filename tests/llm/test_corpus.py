@@ -36,6 +36,24 @@ def test_repeated_passages(spark, odd_docs, no_docs):
     assert repeated_passages.drop_repeated_passages(spark, no_docs).count() == 0
 
 
+def left_of_copy(spark, passage, before="", after=""):
+    """Text of a later document with a passage that an earlier one has in other surroundings."""
+    docs = spark.createDataFrame([(1, f"so it began {passage} as we said"), (2, f"{before}{passage}{after}")], "doc_id long, text string")
+    rows = {r["doc_id"]: r["text"] for r in repeated_passages.drop_repeated_passages(spark, docs).collect()}
+    assert passage in rows[1]
+    return rows[2]
+
+
+def test_passages_within_sentences(spark):
+    words = [f"term{i * i % 89}of{i}" for i in range(90)]
+    for passage in (words[:50], words[:20] + ["then."] + words[20:55], words):
+        left = left_of_copy(spark, " ".join(passage), "others wrote ", " and went on").split()
+        assert left[:2] == ["others", "wrote"] and left[-3:] == ["and", "went", "on"]
+        assert len(left) - 5 <= len(passage) - 30 and len(left) - 5 <= 20
+    few = " ".join(words[:29])
+    assert left_of_copy(spark, few, "others wrote ") == f"others wrote {few}"
+
+
 def test_poisson_table(spark):
     for mean in (0.0, 0.3, 4.0, 900.0):
         table = spark.range(1).select(source_mixing.poisson_table(F.lit(mean))).first()[0]
