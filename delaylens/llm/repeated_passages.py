@@ -16,33 +16,42 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import unicodedata
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylens.llm.common import free_name
 
 MIN_WORDS = 30
-# Tasks that share the occurrences of one stretch, however common it is.
-SHARES = 8
 # So many words in a row have a cut: before the one with the least hash when there is no other.
 WITHIN = 10
 
 # Characters of the texts that are hashed in one go, about.
 CHARS = 200_000
 
-LETTER, CAPITAL, SPACE, STOP = 1, 4, 8, 16
+# Scripts without spaces: first and last character, and how many letters count as a word.
+UNSPACED = [(0x0E00, 0x0EFF, 4), (0x1000, 0x109F, 4), (0x1780, 0x17FF, 4), (0x3005, 0x3007, 2), (0x3040, 0x30FF, 2),
+            (0x31F0, 0x31FF, 2), (0x3400, 0x4DBF, 2), (0x4E00, 0x9FFF, 2), (0xF900, 0xFAFF, 2), (0x20000, 0x3FFFF, 2)]
+# Sizes of words are whole numbers of quarters.
+QUARTERS = 4
+
+LETTER, ALONE, CAPITAL, SPACE, STOP = 1, 2, 4, 8, 16
 REMOVED = "array<struct<start:int,end:int>>"
-STRETCHES = "h1 long, h2 int, start int, end int"
+# A place holds start and end in one number; all its bits are turned where it is known to repeat an earlier one.
+STRETCHES = "h1 long, h2 int, place long"
 
 
 @cache
-def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """Kind and lower case of every character."""
+def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Kind, lower case and size (in quarters of a word, where it stands alone) of every character."""
     chars = list(map(chr, range(0x110000)))
     kinds = np.array([LETTER * (c.isalnum() or unicodedata.category(c)[0] == "M") + CAPITAL * c.isupper() + SPACE * c.isspace()
                       for c in chars], dtype=np.uint8)
     kinds[[ord(c) for c in "\n.!?。！？"]] |= STOP
-    return kinds, np.array([ord(c.lower()[0]) for c in chars], dtype=np.uint64)
+    sizes = np.full(len(chars), QUARTERS, dtype=np.uint8)
+    for first, last, letters in UNSPACED:
+        sizes[first:last + 1] = QUARTERS // letters
+        kinds[first:last + 1] |= (kinds[first:last + 1] & LETTER) * ALONE
+    return kinds, np.array([ord(c.lower()[0]) for c in chars], dtype=np.uint64), sizes
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -65,14 +74,14 @@ def _cuts(words: np.ndarray, natural: np.ndarray) -> np.ndarray:
 
 def stretches(texts: list[str], min_words: int) -> list[np.ndarray]:
     """Every stretch that is compared: number of its text, two hashes, start and end."""
-    kinds, lower = _characters()
+    kinds, lower, sizes = _characters()
     codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), dtype="<u4")
     lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
     offsets = np.cumsum(lengths + 1) - lengths - 1
     kind = kinds[codes]
-    letter = (kind & LETTER) > 0
+    letter, alone = (kind & LETTER) > 0, (kind & ALONE) > 0
     opens = letter.copy()
-    opens[1:] &= ~letter[:-1]
+    opens[1:] &= ~letter[:-1] | alone[1:] | alone[:-1]
     starts = np.flatnonzero(opens)
     if not len(starts):
         return [np.zeros(0, dtype=t) for t in ("i8", "i8", "i4", "i4", "i4")]
@@ -85,8 +94,9 @@ def stretches(texts: list[str], min_words: int) -> list[np.ndarray]:
     stops = np.searchsorted(np.flatnonzero(kind & STOP), starts)
     cuts = _cuts(words, heads[:-1] | (np.diff(stops, prepend=0) > 0) | ((kind[starts] & CAPITAL) > 0))
 
-    least, n, here = max(min_words, 1), len(cuts), np.arange(len(cuts))
-    ahead, back = np.searchsorted(cuts, cuts + least), np.searchsorted(cuts, cuts - least, side="right") - 1
+    reach = np.concatenate([[0], np.cumsum(sizes[codes[starts]], dtype=np.int64)])[cuts]
+    least, n, here = QUARTERS * max(min_words, 1), len(cuts), np.arange(len(cuts))
+    ahead, back = np.searchsorted(reach, reach + least), np.searchsorted(reach, reach - least, side="right") - 1
     pairs = np.concatenate([(here * n + ahead)[ahead < n], (back * n + here)[(back >= 0) & (ahead[back] != here)]])
     first, last = cuts[pairs // n], cuts[pairs % n]
     inside = of_text[first] == of_text[last - 1]
@@ -107,6 +117,19 @@ def stretches(texts: list[str], min_words: int) -> list[np.ndarray]:
     return [text, digests[0].view("i8"), (digests[1] >> np.uint64(32)).astype("u4").view("i4"), start.astype("i4"), end.astype("i4")]
 
 
+def settle(doc: np.ndarray, h1: np.ndarray, h2: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which stretches repeat an earlier one among those given, and the first hashes with random ones for these.
+
+    They need no comparison any more, and a common stretch then has few rows left that must meet in one task.
+    """
+    order = np.lexsort((start, doc, h2, h1))
+    new = np.append(True, (np.diff(h1[order]) != 0) | (np.diff(h2[order]) != 0))
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    settled = np.zeros(len(doc), dtype=bool)
+    settled[order] = (doc[order] > doc[first]) | (start[order] >= end[first])
+    return settled, np.where(settled, h1 ^ _mix(np.arange(1, len(h1) + 1, dtype=np.uint64)).view("i8"), h1)
+
+
 def cut_spans(text: str, places: np.ndarray) -> tuple[str, list[dict]]:
     """The text without some places (start and end in one number), and the offsets of what went."""
     spans, kept, at = [], [], 0
@@ -133,21 +156,25 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             ends = np.cumsum([len(t) for t in texts]) // CHARS
-            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                row, *columns = stretches([texts[i] for i in rows], min_words)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows[row])), *map(pa.array, columns)],
-                                                 ["doc_id", "h1", "h2", "start", "end"])
+            groups = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1)
+            found = [(rows[part[0]], *part[1:]) for rows in groups for part in [stretches([texts[i] for i in rows], min_words)]]
+            row, h1, h2, start, end = map(np.concatenate, zip(*found))
+            if len(row):
+                rank = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+                settled, h1 = settle(rank[row], h1, h2, start, end)
+                place = start.astype("i8") << 32 | end
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), *map(pa.array, (h1, h2, np.where(settled, ~place, place)))],
+                                                 ["doc_id", "h1", "h2", "place"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     parts = (docs.where("doc_id is not null and text is not null").select("doc_id", "text")
              .mapInArrow(hashed, f"doc_id {id_type}, {STRETCHES}"))
-    firsts = (parts.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("h1", "h2", "first", F.explode(F.array(*map(F.lit, range(SHARES)))).alias("share")))
-    shared = parts.withColumn("share", F.pmod(F.hash("doc_id", "start"), F.lit(SHARES)))
-    later = shared.join(firsts, ["h1", "h2", "share"]).where("doc_id > first.doc_id or start >= first.end")
+    same = Window.partitionBy("h1", "h2").orderBy("doc_id", "place")
+    later = (parts.withColumn("first", F.first(F.struct("doc_id", "place")).over(same))
+             .where("place < 0 or doc_id > first.doc_id or shiftright(place, 32) >= (first.place & 4294967295)"))
     id_name, places, removed = (free_name(docs, x) for x in ("repeat_id", "repeat_places", "removed"))
     by_doc = later.groupBy(F.col("doc_id").alias(id_name)).agg(
-        F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias(places))
+        F.collect_set(F.expr("if(place < 0, ~place, place)")).alias(places))
 
     @F.pandas_udf(f"text string, removed {REMOVED}")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:

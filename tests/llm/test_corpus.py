@@ -54,6 +54,18 @@ def test_passages_within_sentences(spark):
     assert left_of_copy(spark, few, "others wrote ") == f"others wrote {few}"
 
 
+def test_passages_of_paragraphs_items_and_unspaced_scripts(spark):
+    lines = [f"Line{i} has {i * i} words and ends here" for i in range(9)]
+    for passage in ("\n\n".join(lines), "\n- ".join(lines), "\n \n* ".join(lines)):
+        assert left_of_copy(spark, f"{passage}\n", "Before.\n", "After.").split() == ["Before.", "After."]
+    # Letters in a row made up for the test; they are no real sentences.
+    for first, size in ((0x4E00, 60), (0x3042, 60), (0x0E01, 120)):
+        letters = "".join(chr(first + i * i % 43) for i in range(size))
+        assert left_of_copy(spark, f"\n{letters}\n", "Before.", "After.").split() == ["Before.", "After."]
+        few = f"\n{letters[:size - 1]}\n"
+        assert left_of_copy(spark, few, "Before.", "After.") == f"Before.{few}After."
+
+
 def test_poisson_table(spark):
     for mean in (0.0, 0.3, 4.0, 900.0):
         table = spark.range(1).select(source_mixing.poisson_table(F.lit(mean))).first()[0]
