@@ -13,6 +13,7 @@ from delaylens.llm.repeated_passages import drop_repeated_passages
 from delaylens.llm.secret_ledger import BASE_KINDS, scan_history, spans_as_text
 from delaylens.llm.simhash_groups import simhash_groups
 from delaylens.llm.source_mixing import mix_sources
+from delaylens.llm.token_alignment import read_tokenizers, with_alignment, with_link_counts
 from delaylens.session import new_run_dir
 from delaylens.sources.tables import read_table
 
@@ -90,3 +91,16 @@ def document_mixture(spark: SparkSession, data_dir: str, weights: dict[str | Non
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without passages that earlier documents have, with the offsets of what went."""
     return drop_repeated_passages(spark, read_table(spark, data_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual its links are in the corpus.
+
+    ``tokenizer_dir`` holds the tokenizers' files; by default TOKENIZER_DIR names it.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = with_alignment(docs, read_tokenizers(tokenizer_dir)).select("doc_id", "alignment.*")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    judged = with_link_counts(spark, aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return judged.select("doc_id", "n_a", "n_b", "n_groups", F.col("links.n").alias("n_links"),
+                         F.col("links.best").alias("n_best"), "links.count_sum", "groups_sha256")
