@@ -9,6 +9,7 @@ from delaylens.llm import language_id, toxicity
 from delaylens.llm.decontaminate import find_leaks
 from delaylens.llm.language_model import score_texts
 from delaylens.llm.license_scan import scan_licenses
+from delaylens.llm.periodic_runs import with_runs
 from delaylens.llm.repeated_passages import drop_repeated_passages
 from delaylens.llm.secret_ledger import BASE_KINDS, scan_history, spans_as_text
 from delaylens.llm.simhash_groups import simhash_groups
@@ -104,3 +105,16 @@ def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir:
     judged = with_link_counts(spark, aligned.withColumn("groups_sha256", digest).drop("groups"))
     return judged.select("doc_id", "n_a", "n_b", "n_groups", F.col("links.n").alias("n_links"),
                          F.col("links.best").alias("n_best"), "links.count_sum", "groups_sha256")
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches in which documents repeat themselves: their number, the longest one, and digests of all and of what is left."""
+    found = with_runs(docs.select("doc_id", "text")).select("doc_id", "repeats.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = -F.col("longest.shortness"), F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
