@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables of a folder: ``documents``, ``labels`` and ``benchmark``."""
+"""Corpus jobs over the tables of a folder: ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from delaylens.llm import language_id, toxicity
 from delaylens.llm.decontaminate import find_leaks
 from delaylens.llm.language_model import score_texts
 from delaylens.llm.license_scan import scan_licenses
+from delaylens.llm.page_text import with_main_text
 from delaylens.llm.periodic_runs import with_runs
 from delaylens.llm.repeated_passages import drop_repeated_passages
 from delaylens.llm.secret_ledger import BASE_KINDS, scan_history, spans_as_text
@@ -118,3 +119,9 @@ def periodic_stretches(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", length.alias("length"), period.alias("period"),
         F.floor(1000 * length / period).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return with_main_text(spark, pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
