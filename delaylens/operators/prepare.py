@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from delaylens import schemas as S
 from delaylens.functions import flight_fields as ff
+from delaylens.sources.landed import with_declared_types
 
 
 def _as_date(df: DataFrame, name: str) -> Column:
@@ -59,9 +60,9 @@ def prepare_flights(df: DataFrame, drop_cancelled_rows: bool = True,
     flags and every other landed column, fills null cause minutes with 0 and derives
     ``dep_hour, time_of_day, is_weekend, season, route, distance_group``.  It is one filter and
     one projection, so Catalyst pushes the flag and year filters into the Parquet scan and
-    reads only the columns used.  Steps whose input column is absent are skipped.
+    reads only the columns used.  Steps whose input column is absent are skipped.  Columns landed as text are converted.
     """
-    out = drop_cancelled(df, drop_cancelled_rows)
+    out = drop_cancelled(with_declared_types(df), drop_cancelled_rows)
     out = drop_diverted(out, drop_diverted_rows)
     out = drop_missing_target(out)
     present = set(out.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from delaylens.plans.common import BASELINE_YEAR, CURRENT_YEAR, clean_flights, with_clean
 from delaylens.session import new_run_dir
 from delaylens.sources import ingest as IN
+from delaylens.sources.file_ledger import load_new_files, read_loaded
 from delaylens.sources.landed import typed_scan
 from delaylens.sources.tables import read_flights, table_path
 
@@ -48,6 +49,18 @@ def ingest_flight_months(spark: SparkSession, data_dir: str, target: str | None
     return IN.held_months(spark, target)
 
 
+def load_flight_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load the CSV files that arrived in a folder into a flight table, each once, and report what every file brought.
+
+    Prints the rows and months that the table then holds; ``file_ledger.read_loaded`` reads them.
+    """
+    report = load_new_files(spark, folder, table)
+    if report.where("n_rows > 0").limit(1).count():
+        audit = IN.ingest_audit(read_loaded(spark, table)).first()
+        print(f"landing: table holds {audit['n_rows']} rows in {audit['n_months']} months")
+    return report
+
+
 def split_flight_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          baseline_year: int = BASELINE_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Write all clean flights (partitioned by Year and Month), the baseline year and the current

@@ -66,6 +66,13 @@ def typed_scan(df: DataFrame, types: dict[str, T.DataType] | None = None) -> Dat
     return df.select(*cols)
 
 
+def with_declared_types(df: DataFrame) -> DataFrame:
+    """All columns, with text in columns of a declared number type converted (unconvertible values become null)."""
+    declared = {**S.RAW_FLIGHT_TYPES, **S.EXTRA_LANDED_TYPES}
+    numbers = {c for c, t in df.dtypes if t == "string" and isinstance(declared.get(c), T.NumericType)}
+    return df.select(*[_converted(F.col(c), declared[c]).alias(c) if c in numbers else F.col(f"`{c}`") for c in df.columns]) if numbers else df
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -102,11 +109,12 @@ def header_line(spark: SparkSession, path: str, encoding: str = LATIN_1) -> str
         stream.close()
 
 
-def csv_scan(spark: SparkSession, paths: list[str], encoding: str = LATIN_1) -> DataFrame:
+def csv_scan(spark: SparkSession, paths: list[str], encoding: str = LATIN_1, line_breaks: bool = False) -> DataFrame:
     """All rows of header CSV files as text columns, aligned by trimmed column name.
 
     Files are grouped by header; an unreadable file is reported and skipped.  A
-    ``source_file`` column is added when the files lack one.
+    ``source_file`` column is added when the files lack one.  Large files are read by many tasks, unless
+    ``line_breaks`` says that quoted fields may hold line breaks.
     """
     groups: dict[str, list[str]] = {}
     for f in list_files(spark, paths):
@@ -122,7 +130,7 @@ def csv_scan(spark: SparkSession, paths: list[str], encoding: str = LATIN_1) ->
         names = next(csv.reader([header]))
         schema = T.StructType([T.StructField(n.strip() or f"_c{i}", T.StringType()) for i, n in enumerate(names)])
         df = (spark.read.schema(schema).option("header", True).option("encoding", encoding)
-              .option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE")
+              .option("escape", '"').option("multiLine", line_breaks).option("mode", "PERMISSIVE")
               .option("ignoreCorruptFiles", True).csv(files))
         if "source_file" not in df.columns:
             df = df.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
