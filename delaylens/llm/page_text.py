@@ -254,7 +254,7 @@ def host_rules(spark: SparkSession, pages: DataFrame) -> DataFrame:
         merged = json.loads(group["wrapper"].iloc[0])
         for other in group["wrapper"].iloc[1:]:
             merged = _align(merged, json.loads(other))
-        return pd.DataFrame({"host": group["host"].iloc[:1], "part": 0, "wrapper": [json.dumps(merged)]})
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "part": 0, "wrapper": [json.dumps(merged)]})
 
     schema = "host string, part long, wrapper string"
     partial = pages.where(F.col("host").isNotNull()).select("host", "html").mapInPandas(infer, schema)
