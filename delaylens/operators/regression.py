@@ -1,51 +1,22 @@
 """Delay regression: boosted trees with patience-based early stopping, metrics and importance.
 
-Spark ML's gradient-boosted trees with the delay model's training settings: squared error,
-up to 500 trees of depth 8, learning rate 0.05, row subsample 0.8 and seed 42.  Spark's own
-validation stop uses a tolerance rather than patience, so early stopping fits with a growing round budget, reads the
-per-round holdout error with ``evaluateEachIteration`` and applies the patience rule; a fit
-with the same seed and fewer rounds reproduces the longer fit's first rounds, so the final
-model is refitted to the best round.
+The delay model's training settings: squared error, up to 500 trees of depth 8, learning rate 0.05, row subsample 0.8 and
+seed 42.  Training stops once 20 rounds have not lowered the holdout error, and keeps the best round.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylens import schemas as S
+from delaylens.operators.boosting import BoosterParams, boost, first_rounds
 from delaylens.operators.encoding import FlightFeatureEncoder
 
 
-@dataclass
-class BoosterParams:
-    """Tree-ensemble settings; the defaults are the delay model's training configuration."""
-    max_rounds: int = 500
-    max_depth: int = 8
-    learning_rate: float = 0.05
-    subsample: float = 0.8
-    seed: int = 42
-    patience: int = 20
-    max_bins: int = 256
-    # Spark's first tree carries full weight and its leaves are unregularised; a floor on rows
-    # per leaf keeps it from fitting noise (XGBoost-style boosters regularise leaf weights).
-    min_rows_per_leaf: int = 100
-    first_budget: int = 40
-    extra: dict = field(default_factory=dict)
-
-
-def _regressor(params: BoosterParams, rounds: int, label: str) -> GBTRegressor:
-    return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                        lossType="squared", maxIter=rounds, maxDepth=params.max_depth,
-                        stepSize=params.learning_rate, subsamplingRate=params.subsample,
-                        seed=params.seed, maxBins=params.max_bins,
-                        minInstancesPerNode=params.min_rows_per_leaf, **params.extra)
-
-
 def best_round(errors: list[float], patience: int) -> tuple[int, bool]:
     """(1-based best round, whether the patience rule stopped within ``errors``)."""
     best, best_i = float("inf"), -1
@@ -72,27 +43,15 @@ def train_delay_regressor(fit: DataFrame, holdout: DataFrame | None, params: Boo
     Without a holdout (too few training rows) the full round budget is used.
     """
     encoder = FlightFeatureEncoder().fit(fit)
-    encoded_fit = encoder.transform(fit).select("features", label).persist()
-    curve: list[float] = []
-    if holdout is not None:
-        encoded_hold = encoder.transform(holdout).select("features", label).persist()
-        budget = min(params.first_budget, params.max_rounds)
-        while True:
-            gbt = _regressor(params, budget, label).fit(encoded_fit)
-            curve = list(gbt.evaluateEachIteration(encoded_hold, "absolute"))
-            best, stopped = best_round(curve, params.patience)
-            if stopped or budget >= params.max_rounds:
-                break
-            budget = min(budget * 2, params.max_rounds)
-        encoded_hold.unpersist()
-        if best != budget:
-            gbt = _regressor(params, best, label).fit(encoded_fit)
-    else:
-        best = params.max_rounds
-        gbt = _regressor(params, best, label).fit(encoded_fit)
-    encoded_fit.unpersist()
-    model = PipelineModel(stages=[encoder, gbt])
-    return TrainedDelayModel(model, best, curve[:best + params.patience], encoder.feature_names())
+    encoded = lambda rows, train: encoder.transform(rows).select("features", F.col(label).cast("double").alias("label"), F.lit(train).alias("train"))
+    rows = encoded(fit, True) if holdout is None else encoded(fit, True).union(encoded(holdout, False))
+    held_out_error = F.avg(F.when(~F.col("train"), F.abs(F.col("label") - F.col("fitted"))))
+    errors = lambda history: [h["error"] for h in history[1:]]
+    stop = lambda history: holdout is not None and best_round(errors(history), params.patience)[1]
+    model, history = boost(rows, params.max_rounds, params, {"error": held_out_error}, done=stop)
+    best = params.max_rounds if holdout is None else best_round(errors(history), params.patience)[0]
+    return TrainedDelayModel(PipelineModel(stages=[encoder, first_rounds(model, best)]), best,
+                             [] if holdout is None else errors(history), encoder.feature_names())
 
 
 def regression_metrics(df: DataFrame, label: str = S.DELAY, prediction: str = "prediction") -> DataFrame:

@@ -1,8 +1,9 @@
 """Delay-model jobs: splits, encoders, training and publishing, scoring and importance.
 
-A trained model is published under the shared folder, keyed by the flights table it was
+A trained model is published as a numbered version under the shared folder, keyed by the flights table it was
 trained on and the training settings, with a one-row metadata table, the feature importance
-CSV and an appended run record.  ``train_delay_model`` always trains; later jobs in the same
+CSV and an appended run record.  Scoring uses the version published last; it is never changed or
+overwritten.  ``train_delay_model`` always trains; later jobs in the same
 deployment load the published model, and ``score_saved_model`` never trains one.
 """
 
@@ -23,12 +24,14 @@ from delaylens.operators import encoding as EN
 from delaylens.operators import regression as RG
 from delaylens.operators import requests as RQ
 from delaylens.operators import sampling as SM
+from delaylens.operators.boosting import boost
 from delaylens.operators.log_records import delay_log_records
 from delaylens.operators.ordering import rank_small
 from delaylens.plans.common import BASELINE_YEAR, CURRENT_YEAR, clean_flights, clean_year
 from delaylens.plans.reviews import airline_sentiment
 from delaylens.session import new_run_dir, shared_dir
-from delaylens.sources.prediction_log import append_prediction_log
+from delaylens.sources import model_store as MS
+from delaylens.sources.prediction_log import append_prediction_log, path_exists
 from delaylens.sources.sinks import write_csv
 from delaylens.sources.tables import read_table, table_path
 
@@ -114,36 +117,24 @@ def _model_key(spark: SparkSession, data_dir: str, params: RG.BoosterParams, yea
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(hpath)
-    ident = json.dumps([os.path.abspath(path) if "://" not in path else path, st.getLen(),
-                        st.getModificationTime(), asdict(params), year], sort_keys=True)
+    held = fs.getContentSummary(hpath)
+    ident = json.dumps([os.path.abspath(path) if "://" not in path else path, held.getLength(), held.getFileCount(),
+                        fs.getFileStatus(hpath).getModificationTime(), asdict(params), year], sort_keys=True)
     return hashlib.sha1(ident.encode()).hexdigest()[:16]
 
 
 def model_home(spark: SparkSession, data_dir: str, params: RG.BoosterParams = RG.BoosterParams(),
                year: int = BASELINE_YEAR) -> str:
+    """Where the versions of the model of these tables, settings and training year are published."""
     return f"{shared_dir(spark)}/delaylens-models/{_model_key(spark, data_dir, params, year)}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-METADATA_COLUMNS = ["model_type", "n_train", "n_test", "test_mae", "test_mse", "test_rmse", "test_r2",
-                    "best_iteration", "n_features", "feature_names", "holdout_curve", "params"]
-
+def publish_model(spark: SparkSession, rows: DataFrame, home: str, params: RG.BoosterParams, year: int) -> str:
+    """Train on ``rows`` (an exact 1M-row sample when larger), evaluate on the test split and serve the model under ``home``.
 
-def train_and_publish(spark: SparkSession, data_dir: str, home: str, params: RG.BoosterParams,
-                      year: int = BASELINE_YEAR) -> None:
-    """Train on one year of clean flights (an exact 1M-row sample when larger), evaluate on the
-    test split and publish model, metadata, importance and a run record under ``home``."""
-    publish_model(spark, clean_year(spark, data_dir, year), home, params)
-
-
-def publish_model(spark: SparkSession, rows: DataFrame, home: str, params: RG.BoosterParams) -> None:
-    """Split, train with early stopping, evaluate and publish a model trained on ``rows``."""
+    The version that was served before stays so until the new one is complete.  Returns the new version's folder.
+    """
+    version = MS.new_version(home)
     n = rows.count()
     if n > TRAIN_SAMPLE_ROWS:
         rows = SM.sample_exact(rows, TRAIN_SAMPLE_ROWS, SEED, "train-sample")
@@ -155,21 +146,28 @@ def publish_model(spark: SparkSession, rows: DataFrame, home: str, params: RG.Bo
     test = roles.where(F.col("role") == "test").drop("role")
     has_holdout = holdout.limit(1).count() > 0
     trained = RG.train_delay_regressor(fit, holdout if has_holdout else None, params)
-    trained.model.write().overwrite().save(f"{home}/model")
+    trained.model.save(f"{version}/model")
     metrics = RG.regression_metrics(trained.model.transform(test)).first()
     n_test = SM.test_rows(n, TEST_SIZE)
     meta = [(S.DELAY_MODEL_TYPE, n - n_test, n_test, metrics["test_mae"], metrics["test_mse"],
              metrics["test_rmse"], metrics["test_r2"], trained.best_iteration, len(trained.feature_names),
-             json.dumps(trained.feature_names), json.dumps(trained.holdout_curve), json.dumps(asdict(params)))]
+             json.dumps(trained.feature_names), json.dumps(trained.holdout_curve), json.dumps(asdict(params)), year)]
     schema = ("model_type string, n_train long, n_test long, test_mae double, test_mse double, test_rmse double, "
               "test_r2 double, best_iteration int, n_features int, feature_names string, holdout_curve string, "
-              "params string")
-    spark.createDataFrame(meta, schema).write.mode("overwrite").parquet(f"{home}/metadata")
-    importance = RG.tree_node_importance(spark, _gbt_data_path(spark, f"{home}/model"), trained.feature_names)
-    write_csv(importance, f"{home}/feature_importance")
-    (spark.read.parquet(f"{home}/metadata").withColumn("trained_at", F.current_timestamp())
-     .write.mode("append").parquet(f"{home.rsplit('/', 1)[0]}/runs"))
+              "params string, train_year int")
     roles.unpersist()
+    _complete_version(spark, home, version, spark.createDataFrame(meta, schema))
+    return version
+
+
+def _complete_version(spark: SparkSession, home: str, version: str, metadata: DataFrame) -> None:
+    """Write a saved model's metadata and importance, append the run record, and serve it."""
+    metadata.write.parquet(f"{version}/metadata")
+    meta = spark.read.parquet(f"{version}/metadata")
+    names = json.loads(meta.first()["feature_names"])
+    write_csv(RG.tree_node_importance(spark, _gbt_data_path(spark, f"{version}/model"), names), f"{version}/feature_importance")
+    meta.withColumn("trained_at", F.current_timestamp()).write.mode("append").parquet(f"{home.rsplit('/', 1)[0]}/runs")
+    MS.publish(spark, home, version)
 
 
 def _gbt_data_path(spark: SparkSession, model_path: str) -> str:
@@ -185,19 +183,18 @@ def _gbt_data_path(spark: SparkSession, model_path: str) -> str:
 
 
 def published_model(spark: SparkSession, data_dir: str, params: RG.BoosterParams = RG.BoosterParams(),
-                    train_if_missing: bool = True, force: bool = False) -> str:
-    """Folder of the published model for these tables and settings, training it if needed."""
-    home = model_home(spark, data_dir, params)
-    if force or not _exists(spark, f"{home}/metadata"):
-        if not train_if_missing:
-            raise FileNotFoundError(f"no saved delay model at {home}; run train_delay_model first")
-        train_and_publish(spark, data_dir, home, params)
-    return home
+                    train_if_missing: bool = True, force: bool = False, year: int = BASELINE_YEAR) -> str:
+    """Folder of the served model for these tables and settings, training it if needed."""
+    home = model_home(spark, data_dir, params, year)
+    served = None if force else MS.served_model(spark, home)
+    if served is None and not (train_if_missing or force):
+        raise FileNotFoundError(f"no saved delay model at {home}; run train_delay_model first")
+    return served or publish_model(spark, clean_year(spark, data_dir, year), home, params, year)
 
 
 def load_model(spark: SparkSession, home: str) -> tuple[PipelineModel, dict]:
     """The saved pipeline and its metadata row; a clear error when nothing was saved."""
-    if not _exists(spark, f"{home}/metadata") or not _exists(spark, f"{home}/model"):
+    if not path_exists(spark, f"{home}/metadata") or not path_exists(spark, f"{home}/model"):
         raise FileNotFoundError(f"no saved delay model at {home}")
     meta = spark.read.parquet(f"{home}/metadata").first().asDict()
     return PipelineModel.load(f"{home}/model"), meta
@@ -211,6 +208,36 @@ def train_delay_model(spark: SparkSession, data_dir: str,
         "model_type", "n_train", "n_test", "test_mae", "test_mse", "test_rmse", "test_r2", "best_iteration")
 
 
+def continue_delay_model(spark: SparkSession, data_dir: str, rounds: int = 50, year: int = CURRENT_YEAR,
+                         params: RG.BoosterParams = RG.BoosterParams(), home: str | None = None) -> DataFrame:
+    """Let the saved model learn from another year's flights by more trees; one row of errors per added round.
+
+    Its encoders and trees stay as they are, and the model it started from can still be loaded.  The longer model is
+    published under ``home``, by default in a folder of its own.
+    """
+    start = published_model(spark, data_dir, params)
+    saved, meta = load_model(spark, start)
+    encoder, trees = saved.stages
+    split = train_test_split(spark, data_dir, year)
+    rows = encoder.transform(split).select("features", F.col(S.DELAY).cast("double").alias("label"), (F.col("split") == "train").alias("train"))
+    error, test = F.col("label") - F.col("fitted"), ~F.col("train")
+    measures = {"train_mse": F.avg(F.when(F.col("train"), error ** 2)), "test_mae": F.avg(F.when(test, F.abs(error))),
+                "test_mse": F.avg(F.when(test, error ** 2)), "n_train": F.count_if("train"), "n_test": F.count_if(test),
+                "test_variance": F.var_pop(F.when(test, F.col("label")))}
+    longer, history = boost(rows, rounds, params, measures, trees)
+    home = home or new_run_dir(spark, "continued-model")
+    version = MS.new_version(home)
+    PipelineModel(stages=[encoder, longer]).save(f"{version}/model")
+    last = history[-1]
+    changed = {"n_train": last["n_train"], "n_test": last["n_test"], "test_mae": last["test_mae"], "test_mse": last["test_mse"],
+               "test_rmse": (last["test_mse"] or 0.0) ** 0.5, "train_year": year, "best_iteration": meta["best_iteration"] + len(history) - 1,
+               "test_r2": 1 - last["test_mse"] / last["test_variance"] if last["test_variance"] else None}
+    old = spark.read.parquet(f"{start}/metadata")
+    _complete_version(spark, home, version, old.withColumns({c: F.lit(v).cast(old.schema[c].dataType) for c, v in changed.items()}))
+    return spark.createDataFrame([(i, meta["best_iteration"] + i, h["train_mse"], h["test_mae"], h["test_mse"]) for i, h in enumerate(history)],
+                                 "round int, n_trees int, train_mse double, test_mae double, test_mse double")
+
+
 def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout mean absolute error after each round and the best round under 20-round patience."""
     home = published_model(spark, data_dir)
@@ -265,6 +292,21 @@ def score_saved_model(spark: SparkSession, data_dir: str, home: str | None = Non
                          F.lit(int(meta["n_features"])).alias("n_features"))
 
 
+def serve_refreshed_model(spark: SparkSession, data_dir: str, home: str | None = None,
+                          params: RG.BoosterParams = RG.BoosterParams()) -> DataFrame:
+    """Retrain on the current year, publish in place of the served model, and score requests with what is then served.
+
+    ``home`` is where scoring finds its model; by default a new folder that first serves the baseline year's model.
+    """
+    if home is None:
+        home = new_run_dir(spark, "served-model")
+        MS.publish(spark, home, published_model(spark, data_dir, params))
+    publish_model(spark, clean_year(spark, data_dir, CURRENT_YEAR), home, params, CURRENT_YEAR)
+    scored, meta = _scored_requests(spark, data_dir, MS.served_model(spark, home))
+    return scored.select("request_id", "predicted_delay", F.lit(meta["train_year"]).alias("train_year"),
+                         F.lit(meta["n_train"]).cast("long").alias("n_train"))
+
+
 def advise(scored: DataFrame, summary: DataFrame) -> DataFrame:
     """Delay band, airline sentiment and recommendation for scored requests."""
     with_sent = AD.attach_sentiment(scored, summary, airline_col="airline")

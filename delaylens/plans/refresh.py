@@ -58,8 +58,8 @@ def monthly_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     # Where the scoring jobs look for the model of these tables.
     home = model_home(spark, data_dir, params)
-    publish_model(spark, filter_year(stored, BASELINE_YEAR), home, params)
-    meta = spark.read.parquet(f"{home}/metadata").first()
+    version = publish_model(spark, filter_year(stored, BASELINE_YEAR), home, params, BASELINE_YEAR)
+    meta = spark.read.parquet(f"{version}/metadata").first()
     steps.append(("train_and_publish", "ok",
                   f"best round {meta['best_iteration']}; test MAE {meta['test_mae']:.3f}; "
                   f"{meta['n_features']} features"))

@@ -69,7 +69,7 @@ def test_daily_count_stream_equals_batch_after_restart(spark, sf0001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-SMALL = RG.BoosterParams(max_rounds=6, max_depth=3, first_budget=3, patience=2, max_bins=32, min_rows_per_leaf=5)
+SMALL = RG.BoosterParams(max_rounds=6, max_depth=3, patience=2, max_bins=32, min_rows_per_leaf=5)
 
 
 @pytest.fixture(scope="module")
@@ -124,7 +124,7 @@ def test_scoring_without_a_saved_model_fails(spark, odd_dir):
 
 
 def test_every_training_leaves_a_run_record(spark, sf0001):
-    params = replace(SMALL, max_rounds=2, first_budget=2, patience=1)
+    params = replace(SMALL, max_rounds=2, patience=1)
     runs = f"{DM.model_home(spark, sf0001, params).rsplit('/', 1)[0]}/runs"
     DM.train_delay_model(spark, sf0001, params)
     before = spark.read.parquet(runs).count()
