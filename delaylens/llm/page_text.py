@@ -248,7 +248,8 @@ def host_rules(spark: SparkSession, pages: DataFrame) -> DataFrame:
             if len(wrappers) > 10_000:
                 yield flush()
                 wrappers.clear()
-        yield flush()
+        if wrappers:
+            yield flush()
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         merged = json.loads(group["wrapper"].iloc[0])

@@ -39,6 +39,9 @@ def test_articles_are_extracted_by_host(spark, pages):
     assert found[200] == EXPECTED.format(n=200).replace("\nquoted", "\nWas this helpful?\nquoted")
     assert found[205].count("\n") == 49_999
     assert pt.with_main_text(spark, pages.limit(0)).count() == 0
+    # Most tasks have no page at all.
+    spread = pt.with_main_text(spark, pages.where("page_id < 3").repartition(40))
+    assert {r["text"] for r in spread.collect()} >= {EXPECTED.format(n=2).replace("\nquoted", "\nWas this helpful?\nquoted")}
 
 
 def test_aligned_pages_become_one_expression():
