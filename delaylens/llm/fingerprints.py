@@ -11,6 +11,7 @@ bins that agree by chance, estimates the Jaccard similarity of two documents' wo
 from __future__ import annotations
 
 from functools import reduce
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +29,16 @@ SINGLE_PICKS = 12
 _BELOW = 64 - BIN_BITS
 _EMPTY = (1 << _BELOW) - 1
 _LOW_BIT_OF_EACH = int("1" * PER_WORD, 16)
-
-
-def _filled(least: Column) -> Column:
-    return least.bitwiseAND(F.lit(_EMPTY)) != _EMPTY
+# Bins that each empty bin asks in turn; they depend on bin numbers only.
+_RANDOM = Random(9)
+_PICKS = [[int(_RANDOM.random() * BINS) for _ in range(BINS)] for _ in range(SINGLE_PICKS)]
 
 
 def _borrowed(bins: Column, i: Column) -> Column:
-    """The bin that the empty bin ``i`` borrows from; picks depend on bin numbers only."""
-    def pick(attempt: int) -> Column:
-        donor = bins[F.pmod(F.xxhash64(i, F.lit(attempt)), F.lit(BINS)).cast("int")]
-        return F.when(_filled(donor), donor)
-
-    by_rank = F.array_min(F.transform(F.filter(bins, _filled), lambda b: F.struct(
+    """What the empty bin ``i`` borrows: the first filled bin among its picks, or else the one of least rank."""
+    by_rank = F.array_min(F.transform(F.filter(bins, lambda b: b.isNotNull()), lambda b: F.struct(
         F.xxhash64(i, F.shiftright(b, _BELOW)).alias("rank"), b.alias("bin"))))["bin"]
-    return F.coalesce(*[pick(a) for a in range(SINGLE_PICKS)], by_rank)
+    return F.coalesce(*[bins[F.lit(picks)[i]] for picks in _PICKS], by_rank)
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "packed") -> DataFrame:
@@ -66,7 +62,8 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "packed")
             .withColumn(step, F.when(F.size(at) >= SHINGLE_WORDS, runs).otherwise(F.array(F.xxhash64(at))))
             .withColumn(step, F.sort_array(F.concat(at, marks)))
             .withColumn(step, F.filter(at, first_of_bin))
-            .withColumn(step, F.transform(at, lambda b, i: F.when(_filled(b), b).otherwise(F.xxhash64(_borrowed(at, i), i))))
+            .withColumn(step, F.transform(at, lambda b: F.when(b.bitwiseAND(F.lit(_EMPTY)) != _EMPTY, b)))
+            .withColumn(step, F.transform(at, lambda b, i: F.coalesce(b, F.xxhash64(_borrowed(at, i), i))))
             .withColumn(into, F.transform(F.sequence(F.lit(0), F.lit(BINS // PER_WORD - 1)), pack))
             .drop(step))
 
