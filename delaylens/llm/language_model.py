@@ -100,10 +100,11 @@ class Vocabulary:
 def frequent_tokens(counts: DataFrame) -> Vocabulary:
     """Tokens that occur at least twice, and so often that at most ``FREQUENT_TOKENS`` of them do."""
     by_count = counts.groupBy("n").agg(F.count("*").alias("tokens")).orderBy(F.desc("n"))
-    least = (by_count.toPandas() if by_count.count() < 1_000_000 else by_count.limit(1_000_000).toPandas())
+    # Every row stands for a token at least.
+    least = by_count.limit(FREQUENT_TOKENS + 1).toArrow().to_pandas()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     fitting = least[(least["tokens"].cumsum() <= FREQUENT_TOKENS) & (least["n"] >= 2)]["n"]
-    rows = counts.where(F.col("n") >= int(fitting.min())).toPandas() if len(fitting) else pd.DataFrame({"token": [], "form": [], "n": []})
+    rows = counts.where(F.col("n") >= int(fitting.min())).toArrow().to_pandas() if len(fitting) else pd.DataFrame({"token": [], "form": [], "n": []})
     rows = rows.astype({"token": "i8", "n": "i8", "form": "i8"}).sort_values(["n", "token"], ascending=[False, True])
     rank = np.arange(len(rows))
     groups = np.where(rank < OWN_GROUPS, rank, OWN_GROUPS + rows["form"].to_numpy())
@@ -227,7 +228,7 @@ def train(spark: SparkSession, cells: DataFrame, vocabulary: Vocabulary, updates
                 yield pd.DataFrame({"weight": used.astype("i4"), "observed": observed[used], "expected": expected[used]})
 
         sums = (cells.mapInPandas(gradient, "weight int, observed double, expected double")
-                .groupBy("weight").agg(F.sum("observed").alias("observed"), F.sum("expected").alias("expected")).toPandas())
+                .groupBy("weight").agg(F.sum("observed").alias("observed"), F.sum("expected").alias("expected")).toArrow().to_pandas())
         step = np.zeros(split + weights.groups.size)
         difference, size = sums["observed"] - sums["expected"], np.maximum(sums["observed"], sums["expected"])
         step[sums["weight"]] = RATE * difference / (size + DAMPING)
