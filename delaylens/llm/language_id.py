@@ -9,7 +9,6 @@ one weight matrix, and texts are scored by multiplying batches of presence vecto
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ UNKNOWN = "und"
 RUN_BITS = 14
 _MULTIPLIERS = (40503, 30011, 52711)
 _BATCH = 128
-_NO_LETTER = re.compile(r"[\W\d_]*\Z")
 
 
 @dataclass(frozen=True)
@@ -96,7 +94,7 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "tex
             names, scores = [], []
             for at in range(0, len(texts), _BATCH):
                 part = [t if isinstance(t, str) else None for t in texts[at:at + _BATCH]]
-                lettered = np.array([t is not None and not _NO_LETTER.match(t) for t in part])
+                lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in part])
                 if model is None:
                     names += [UNKNOWN] * len(part)
                     scores += [0.0] * len(part)

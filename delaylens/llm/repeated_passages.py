@@ -19,7 +19,7 @@ import unicodedata
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delaylens.llm.common import free_name
+from delaylens.llm.common import free_name, store
 
 MIN_WORDS = 30
 # So many words in a row have a cut: before the one with the least hash when there is no other.
@@ -150,8 +150,20 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int
     ``text`` loses the passages and ``removed`` (with trailing underscores when taken) holds their
     offsets in the original text, in code points, end exclusive.  Earlier means a smaller
     ``doc_id``, then an earlier place that ends before.  Null texts stay null; documents without ``doc_id`` stay as
-    they are; rows that repeat a ``doc_id`` are treated alike; an empty table gives an empty result.
+    they are; rows that repeat a ``doc_id`` are treated alike; an empty table gives an empty result.  Where different texts
+    share a ``doc_id``, one of them takes part and the others stay as they are.
     """
+    text_hash = F.xxhash64("text")
+    shared = docs.where("doc_id is not null and text is not null").groupBy("doc_id").agg(
+        F.min(text_hash).alias("least"), F.max(text_hash).alias("most")).where("least <> most")
+    if shared.limit(1).count():
+        id_name, own = free_name(docs, "shared_id"), free_name(docs, "own_text")
+        marked = docs.join(shared.select(F.col("doc_id").alias(id_name), F.col("least").alias(own)), docs["doc_id"] == F.col(id_name), "left")
+        other = F.col(own).isNotNull() & (text_hash != F.col(own))
+        rest = marked.where(other).select(*[docs[c] for c in docs.columns], F.array().cast(REMOVED).alias(free_name(docs, "removed")))
+        apart = store(spark, marked.where(~F.coalesce(other, F.lit(False))).select(*[docs[c] for c in docs.columns]), "one-text-per-id")
+        return drop_repeated_passages(spark, apart, min_words).union(rest)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()

@@ -188,6 +188,12 @@ def simhash_groups(spark: SparkSession, docs: DataFrame, words_per_shingle: int
     their row; a null ``doc_id`` is kept and never names a group unless it is alone in it; an
     empty table gives an empty result.  Other columns of ``docs`` are ignored.
     """
+    return _with_roots(spark, docs, words_per_shingle, max_distance).drop("root")
+
+
+def _with_roots(spark: SparkSession, docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
+                max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """As ``simhash_groups``, with the ``root`` that tells groups apart where different texts share a ``doc_id``."""
     prints = store(spark, with_simhash(docs.select("doc_id", "text"), words_per_shingle=words_per_shingle)
                    .select("doc_id", "fingerprint"), "simhash")
     distinct = store(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
@@ -195,21 +201,26 @@ def simhash_groups(spark: SparkSession, docs: DataFrame, words_per_shingle: int
     linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     ids = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = linked.join(ids, "root").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = linked.join(ids, "root").select("fingerprint", "component_id", "root")
+    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Of rows that repeat that ``doc_id``, one stays; rows without ``doc_id`` all stay.
+    A group whose documents all lack a ``doc_id`` keeps one of them.  Different texts that share a ``doc_id`` are
+    different documents.
     """
-    groups = simhash_groups(spark, docs)
+    groups = store(spark, _with_roots(spark, docs), "near-copies")
     dropped = free_name(docs, "dropped_id")
-    gone = (groups.where(F.col("doc_id") != F.col("component_id"))
-            .select(F.col("doc_id").alias(dropped)).distinct())
-    kept = docs.join(gone, docs["doc_id"] == gone[dropped], "left_anti")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count()
-    if not repeated:
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    unclear = groups.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count()
+    if not unclear:
+        gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(dropped))
+        return docs.join(gone, docs["doc_id"] == gone[dropped], "left_anti")
+    # Ids do not tell the rows apart, so each is found again by its fingerprint too.
+    bits, root = free_name(docs, "fingerprint"), free_name(docs, "group_root")
+    first = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(
+        F.min(F.struct("doc_id", "fingerprint")).alias("kept"))
+        .select(F.col("root").alias(root), F.col("kept.doc_id").alias(dropped), F.col("kept.fingerprint").alias(f"{bits}_")))
+    same = F.col("doc_id").eqNullSafe(F.col(dropped)) & (F.col(bits) == F.col(f"{bits}_"))
+    return with_simhash(docs, into=bits).join(first, same).dropDuplicates([root]).select(*docs.columns)

@@ -61,15 +61,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str | None,
 
     Returns the columns of ``docs`` and ``copy`` (1 for a document's first appearance; named
     with trailing underscores when ``docs`` has such a column).  A null source is a source of its
-    own.  Rows that repeat a ``doc_id`` get equal counts.  An empty table gives an empty result.
+    own.  Rows that repeat a ``doc_id``, or a text without one, get equal counts.  An empty table gives an empty result.
     """
     copy, rate, table = (free_name(docs, x) for x in ("copy", "source_key", "poisson_sums"))
     rates = repetition_rates(spark, docs, weights, size_power).select(
         F.col("source").alias(rate), poisson_table(F.col("mean_copies")).alias(table))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) / F.lit(float(1 << 53))
+    # Documents without an id are told apart by their text; null adds nothing to a hash.
+    key = [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text"))]
+    uniform = F.shiftrightunsigned(F.xxhash64(*key, F.lit(seed)), 11) / F.lit(float(1 << 53))
     joined = docs.join(checked_broadcast(rates), docs["source"].eqNullSafe(F.col(rate)))
     copies = F.size(F.filter(F.col(table), lambda s: s <= uniform))
     repeated = (joined.withColumn(table, copies).where(F.col(table) > 0)
                 .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col(table))).alias(copy)))
-    order = F.xxhash64(F.col("doc_id"), F.col(copy), F.lit(seed + 1))
+    order = F.xxhash64(*key, F.col(copy), F.lit(seed + 1))
     return repeated.repartition(order).sortWithinPartitions(order)

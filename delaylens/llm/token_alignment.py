@@ -203,11 +203,11 @@ def pair_counts(aligned: DataFrame, pairs: str = "pairs") -> DataFrame:
 def frequent_pairs(counts: DataFrame, limit: int = FREQUENT_PAIRS) -> pd.DataFrame:
     """Pairs linked so often that at most ``limit`` of them are, sorted by pair."""
     size = F.floor(8 * F.log2("n")).cast("int")
-    by_size = counts.groupBy(size.alias("size")).agg(F.count("*").alias("pairs")).toPandas().sort_values("size", ascending=False)
+    by_size = counts.groupBy(size.alias("size")).agg(F.count("*").alias("pairs")).toArrow().to_pandas().sort_values("size", ascending=False)
     fitting = by_size[by_size["pairs"].cumsum() <= limit]["size"]
     if not len(fitting):
         return pd.DataFrame({"pair": np.zeros(0, "i8"), "n": np.zeros(0, "i8"), "best": np.zeros(0, bool)})
-    return counts.where(size >= int(fitting.min())).toPandas().sort_values("pair", ignore_index=True)
+    return counts.where(size >= int(fitting.min())).toArrow().to_pandas().sort_values("pair", ignore_index=True)
 
 
 def with_link_counts(spark: SparkSession, aligned: DataFrame, limit: int = FREQUENT_PAIRS) -> DataFrame:
