@@ -3,16 +3,15 @@
 Each row gets a seeded 64-bit hash of its content (plus a null mask, so rows differing only
 in where their nulls sit do not collide).  Selecting the first ``n`` rows in hash order gives a
 sample that is random with respect to every column and identical whatever the partitioning.
-The cut-off is found from histograms of hash prefixes (16 bits, then 16 more when that slice
-is large, then whole keys of the boundary slice), each a grouped count of at most 65,536 rows
-(or one small slice) collected to the driver.
-Rows sharing the boundary key are identical copies; the needed number of them is taken with
-per-partition quotas, ranked inside each input partition only.
+The cut-off is found by narrowing histograms over fresh scans: of the leading 16 bits, of the next 16 within the
+slice that holds the cut-off, then of the few whole keys left.  Nothing is cached.  Rows that share the boundary
+key are copies of each other; they are counted, and the needed number of them is taken.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -40,49 +39,36 @@ def _hist(df: DataFrame, bucket: Column) -> dict:
     return {r["b"]: r["c"] for r in df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()}
 
 
-# A slice of at most this many rows has its keys counted directly, without a finer prefix level.
-DIRECT_SLICE_ROWS = 200_000
-
-
-def flag_first_n(df: DataFrame, n: int, seed: int, salt: str, flag: str = "_selected") -> DataFrame:
+def flag_first_n(df: DataFrame, n: int | Callable[[int], int], seed: int, salt: str, flag: str = "_selected") -> DataFrame:
     """All rows of ``df`` plus a boolean ``flag`` that is true for exactly ``min(n, rows)`` rows:
-    the first ones in seeded hash order."""
-    keyed = (df.withColumn(KEY, sample_key(df, seed, salt))
-             .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_mid", F.monotonically_increasing_id())
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    out_cols = df.columns + [flag]
+    the first ones in seeded hash order.  ``n`` may be a function of the number of rows."""
     k = F.col(KEY)
-    top = F.shiftright(k, 48)
-    hist1 = _hist(keyed, top)
-    total = sum(hist1.values())
-    if n >= total or n <= 0:
-        return keyed.select(*df.columns, F.lit(n > 0).alias(flag))
-    b1, before = _cut(hist1, n)
-    part = keyed.where(top == b1)
-    if hist1[b1] > DIRECT_SLICE_ROWS:
-        mid = F.shiftright(k, 32).bitwiseAND(0xFFFF)
-        hist2 = _hist(part, mid)
-        b2, before2 = _cut(hist2, n - before)
-        before += before2
-        part = part.where(mid == b2)
-    need = n - before
-    keys = _hist(part, k)
-    boundary, before3 = _cut(keys, need)
-    take = need - before3
-    if take == keys[boundary]:
-        return keyed.select(*df.columns, (k <= F.lit(boundary)).alias(flag))
-    at = keyed.where(k == F.lit(boundary))
-    per_part = {r["_pid"]: r["c"] for r in at.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect()}
-    quotas, left = {}, take
-    for pid in sorted(per_part):
-        quotas[pid] = min(left, per_part[pid])
-        left -= quotas[pid]
-    quota = F.create_map(*[x for pid, q in quotas.items() for x in (F.lit(pid), F.lit(q))])
-    rn = F.row_number().over(Window.partitionBy("_pid").orderBy("_mid"))
-    chosen = at.withColumn(flag, rn <= F.coalesce(F.element_at(quota, F.col("_pid")), F.lit(0)))
-    rest = keyed.where(k != F.lit(boundary)).withColumn(flag, k < F.lit(boundary))
-    return rest.select(*out_cols).unionByName(chosen.select(*out_cols))
+    keyed = df.withColumn(KEY, sample_key(df, seed, salt))
+    first = F.shiftright(k, 48)
+    hist = _hist(keyed, first)
+    total = sum(hist.values())
+    need = n(total) if callable(n) else n
+    if need >= total or need <= 0:
+        return df.withColumn(flag, F.lit(need > 0))
+    bucket, before = _cut(hist, need)
+    need -= before
+    second = F.shiftright(k, 32).bitwiseAND(0xFFFF)
+    slice_ = keyed.where(first == bucket)
+    bucket, before = _cut(hist := _hist(slice_, second), need)
+    need -= before
+    keys = _hist(slice_.where(second == bucket), k)
+    boundary, before = _cut(keys, need)
+    need -= before
+    if need == keys[boundary]:
+        return keyed.withColumn(flag, k <= F.lit(boundary)).drop(KEY)
+    # One row for each distinct row at the boundary, then as many copies of it on either side of the cut as there are.
+    copies = keyed.where(k == F.lit(boundary)).drop(KEY).groupBy(*df.columns).agg(F.count("*").alias(KEY))
+    upto = F.sum(KEY).over(Window.orderBy(*df.columns).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    taken = F.least(k, F.greatest(F.lit(0), F.lit(need) - (upto - k))).cast("int")
+    sides = F.concat(F.array_repeat(F.lit(True), taken), F.array_repeat(F.lit(False), (k - taken).cast("int")))
+    chosen = copies.withColumn("_sides", sides).select(*df.columns, F.explode("_sides").alias(flag))
+    rest = keyed.where(k != F.lit(boundary)).withColumn(flag, k < F.lit(boundary)).drop(KEY)
+    return rest.unionByName(chosen)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int = 42, salt: str = "sample") -> DataFrame:
@@ -97,10 +83,9 @@ def test_rows(n_rows: int, test_size: float) -> int:
     return int(math.ceil(round(test_size * n_rows, 9)))
 
 
-def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, n_rows: int | None = None) -> DataFrame:
+def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Adds ``split``: exactly ``ceil(test_size * n)`` rows 'test', the rest 'train'."""
-    n = df.count() if n_rows is None else n_rows
-    flagged = flag_first_n(df, test_rows(n, test_size), seed, "test", "_test")
+    flagged = flag_first_n(df, lambda n: test_rows(n, test_size), seed, "test", "_test")
     return flagged.withColumn("split", F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
 
 
@@ -113,7 +98,6 @@ def validation_holdout(split: DataFrame, seed: int = 42, cap: int = 50_000) -> D
     out for early stopping."""
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").withColumn("role", F.lit("test")).drop("split")
-    n_train = train.count()
-    flagged = flag_first_n(train, holdout_rows(n_train, cap), seed, "holdout", "_hold")
+    flagged = flag_first_n(train, lambda n: holdout_rows(n, cap), seed, "holdout", "_hold")
     roles = flagged.withColumn("role", F.when(F.col("_hold"), "holdout").otherwise("fit")).drop("_hold")
     return roles.unionByName(test)

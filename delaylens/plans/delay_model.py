@@ -139,7 +139,7 @@ def publish_model(spark: SparkSession, rows: DataFrame, home: str, params: RG.Bo
     if n > TRAIN_SAMPLE_ROWS:
         rows = SM.sample_exact(rows, TRAIN_SAMPLE_ROWS, SEED, "train-sample")
         n = TRAIN_SAMPLE_ROWS
-    split = SM.train_test_split(rows, TEST_SIZE, SEED, n_rows=n)
+    split = SM.train_test_split(rows, TEST_SIZE, SEED)
     roles = SM.validation_holdout(split, SEED).persist()
     fit = roles.where(F.col("role") == "fit").drop("role")
     holdout = roles.where(F.col("role") == "holdout").drop("role")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from delaylens.functions.text import is_blank
 from delaylens.operators import sentiment as R
 from delaylens.operators.log_records import sentiment_log_records
+from delaylens.operators.token_sentiment import token_model
 from delaylens.session import new_run_dir
 from delaylens.sources.prediction_log import append_prediction_log
 from delaylens.sources.sinks import read_csv_table, write_csv
@@ -43,6 +44,11 @@ def score_reviews(spark: SparkSession, data_dir: str, model: R.LogitsModel = R.h
     return R.score_reviews(_reviews(spark, data_dir), model)
 
 
+def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct review scored by the pretrained token model, in batches of 16 texts of at most 512 tokens."""
+    return R.score_reviews(_reviews(spark, data_dir), token_model(read_table(spark, data_dir, "sentiment_tokens")), max_chars=None)
+
+
 def log_sentiment_predictions(spark: SparkSession, data_dir: str, log_path: str | None = None,
                               model: R.LogitsModel = R.hash_logits) -> DataFrame:
     """Score the reviews that the form admits, append one log record each, and return those records."""

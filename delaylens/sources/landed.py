@@ -189,10 +189,10 @@ def zip_csv_scan(spark: SparkSession, paths: list[str] | str, encoding: str = LA
         return _zip_members(batches, encoding, batch_rows)
 
     rows = raw.select("path", "content").mapInPandas(members, _ZIP_ROWS)
-    record = F.map_from_arrays(F.transform("header", lambda h: F.trim(h)),
-                               F.slice(F.concat("values", F.array_repeat(F.lit(None).cast("string"),
-                                                                         F.size("header"))),
-                                       1, F.size("header")))
+    # Blank headers may come more than once; their columns are dropped.
+    fields = F.filter(F.transform("header", lambda h, i: F.struct(F.trim(h).alias("name"), F.get("values", i).alias("value"))),
+                      lambda f: f["name"] != "")
+    record = F.map_from_entries(fields)
     return rows.select(F.col("member").alias("source_file"), record.alias("record"))
 
 

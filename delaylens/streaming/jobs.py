@@ -15,6 +15,9 @@ from delaylens.operators import advice as AD
 from delaylens.operators import requests as RQ
 from delaylens.operators.log_records import delay_log_records
 from delaylens.operators.monitoring import predictions_by_model
+from delaylens.sources.prediction_log import path_exists
+
+RESULT_COLUMNS = ["request_id", "predicted_delay", "delay_status", "sentiment_score", "recommendation"]
 
 
 def file_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,21 +41,23 @@ def file_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_
 
 def daily_counts_query(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                        watermark: str | None = None):
-    """Start the daily per-model count stream; every record counts toward its UTC day however
-    late it arrives (complete mode; the state is one row per day and model).  With
-    ``watermark`` (for example '2 days') state older than the watermark is dropped and update
-    mode is used, trading very late records for bounded state."""
+    """Start the daily per-model count stream.
+
+    By default every record counts toward its UTC day however late it arrives; the state is one row per day and
+    model for good.  With ``watermark`` (for example '2 days') days are dropped from the state once no record that is
+    late by less can belong to them; each batch writes the counts that changed, and ``read_daily_counts`` takes the last ones.
+    """
     stream = log_stream.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
     if watermark:
-        stream = stream.withWatermark("timestamp", watermark)
-    counts = stream.groupBy(utc_day("timestamp").alias("day"), "model_type").agg(
-        F.count(F.lit(1)).alias("n_predictions"))
+        by_day = stream.withWatermark("timestamp", watermark).groupBy(F.window("timestamp", "1 day").alias("span"), "model_type")
+        counts = by_day.agg(F.count("*").alias("n_predictions")).select(
+            F.to_date("span.start").alias("day"), "model_type", "n_predictions")
+    else:
+        counts = stream.groupBy(utc_day("timestamp").alias("day"), "model_type").agg(F.count("*").alias("n_predictions"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if watermark:
-            batch.write.mode("append").parquet(f"{out_path}/updates/batch={batch_id}")
-        else:
-            batch.write.mode("overwrite").parquet(f"{out_path}/current")
+        path = f"{out_path}/updates/batch={batch_id}" if watermark else f"{out_path}/current"
+        batch.write.mode("overwrite").parquet(path)
 
     writer = (counts.writeStream.outputMode("update" if watermark else "complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
@@ -61,49 +66,49 @@ def daily_counts_query(log_stream: DataFrame, out_path: str, checkpoint: str, av
 
 
 def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/current").select("day", "model_type", "n_predictions")
+    """The counts as of the last batch, from either form of the stream."""
+    if path_exists(spark, f"{out_path}/current"):
+        return spark.read.parquet(f"{out_path}/current").select("day", "model_type", "n_predictions")
+    return spark.read.parquet(f"{out_path}/updates").groupBy("day", "model_type").agg(
+        F.max_by("n_predictions", "batch").alias("n_predictions"))
 
 
 def request_scoring_query(requests_stream: DataFrame, model, summary: DataFrame, carriers: DataFrame,
-                          out_path: str, checkpoint: str, available_now: bool = True,
-                          dedup_watermark: str | None = None):
+                          out_path: str, checkpoint: str, available_now: bool = True):
     """Start the request-scoring stream.
 
-    Admitted requests are de-duplicated by ``request_id`` across batches (state keeps every id
-    seen; ``dedup_watermark`` bounds it to repeats arriving within that delay of
-    ``requested_at``), scored with ``model``, banded, joined to the static airline summary and
-    recommended.  Each batch writes its results and its prediction-log records under its own
-    batch id, replacing any earlier attempt of the same batch.
+    Admitted requests are scored with ``model``, banded, joined to the static airline summary and recommended, each
+    ``request_id`` once.  The stream keeps no state: a batch leaves out requests whose results earlier batches have written.
+    Copies of a request carry the same time, so it looks at the results of the days in the batch only.  Each batch writes its
+    results and its prediction-log records under its own batch id, replacing any earlier attempt of the same batch.
     """
     admitted = (requests_stream.withColumn("reject_reason", RQ.reject_reason())
                 .where(F.col("reject_reason").isNull()).drop("reject_reason"))
-    if dedup_watermark:
-        unique = (admitted.withColumn("requested_at", F.col("requested_at").cast("timestamp"))
-                  .withWatermark("requested_at", dedup_watermark).dropDuplicatesWithinWatermark(["request_id"]))
-    else:
-        unique = admitted.dropDuplicates(["request_id"])
-    feats = RQ.request_features(unique, keep=["requested_at", "flight_date", "dep_time", "airline"])
-    scored = model.transform(feats).withColumnRenamed("prediction", "predicted_delay").drop("features")
-    with_sent = AD.attach_sentiment(scored, summary, airline_col="airline")
-    enriched = with_sent.withColumn("delay_status", AD.delay_status()) \
-        .withColumn("recommendation", AD.recommendation())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.select("request_id", "predicted_delay", "delay_status", "sentiment_score", "recommendation") \
-            .write.mode("overwrite").parquet(f"{out_path}/results/batch={batch_id}")
-        delay_log_records(batch, carriers).write.mode("overwrite").parquet(f"{out_path}/log/batch={batch_id}")
-        batch.unpersist()
-
-    writer = (enriched.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["request_id"]).withColumn("requested_day", utc_day("requested_at"))
+        if path_exists(spark, f"{out_path}/results"):
+            days = [r[0] for r in fresh.select("requested_day").distinct().collect()]
+            written = spark.read.parquet(f"{out_path}/results").where(F.col("requested_day").isin(days) & (F.col("batch") < batch_id))
+            fresh = fresh.join(written.select("request_id"), "request_id", "left_anti")
+        feats = RQ.request_features(fresh, keep=["requested_at", "flight_date", "dep_time", "airline", "requested_day"])
+        scored = model.transform(feats).withColumnRenamed("prediction", "predicted_delay").drop("features")
+        advised = (AD.attach_sentiment(scored, summary, airline_col="airline").withColumn("delay_status", AD.delay_status())
+                   .withColumn("recommendation", AD.recommendation()).persist())
+        delay_log_records(advised, carriers).write.mode("overwrite").parquet(f"{out_path}/log/batch={batch_id}")
+        (advised.select(*RESULT_COLUMNS, "requested_day", F.lit(batch_id).alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("requested_day", "batch")
+         .parquet(f"{out_path}/results"))
+        advised.unpersist()
+
+    writer = admitted.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_scored_requests(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/results").select(
-        "request_id", "predicted_delay", "delay_status", "sentiment_score", "recommendation")
+    return spark.read.parquet(f"{out_path}/results").select(*RESULT_COLUMNS)
 
 
 def read_stream_log(spark: SparkSession, out_path: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from delaylens.plans import advice, delay_analytics, drift, ingest, monitoring, review_model, reviews
+from delaylens.plans import advice, changes, delay_analytics, drift, ingest, monitoring, review_model, reviews
 from tests.compare import compare
 
 PAIRS = [
@@ -21,6 +21,8 @@ PAIRS = [
     (delay_analytics.worst_routes, delay_analytics.WORST_ROUTES_SQL),
     (delay_analytics.airline_delay_causes, delay_analytics.AIRLINE_DELAY_CAUSES_SQL),
     (delay_analytics.route_reliability_trend, delay_analytics.ROUTE_RELIABILITY_TREND_SQL),
+    (changes.delay_change_drivers, changes.DELAY_CHANGE_DRIVERS_SQL),
+    (changes.airport_disruption_days, changes.AIRPORT_DISRUPTION_DAYS_SQL),
     (monitoring.prediction_log_stats, monitoring.PREDICTION_LOG_STATS_SQL),
     (monitoring.predictions_by_model, monitoring.PREDICTIONS_BY_MODEL_SQL),
     (monitoring.daily_prediction_counts, monitoring.DAILY_PREDICTION_COUNTS_SQL),
