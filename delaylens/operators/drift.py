@@ -149,7 +149,7 @@ def ks_tests(wide: DataFrame) -> DataFrame:
 def chi_square_tests(wide: DataFrame) -> DataFrame:
     """Per column, values as categories: current counts against baseline shares.
 
-    Two categories use a two-proportion z-test on the smallest category; more use Pearson's
+    Two categories use a two-proportion z-test on the one that sorts first (the other one only turns the sign); more use Pearson's
     statistic with categories - 1 degrees of freedom.  A current category unseen in the
     baseline gives null statistic and p-value and drift true.
     """

@@ -7,11 +7,16 @@ scores texts in small batches, as a larger network would be.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from delaylens.operators.sentiment import BATCH_SIZE, MAX_TOKENS, LogitsModel, batch_model_logits
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CLASSES = ["negative", "neutral", "positive"]
 # Larger vocabularies belong into a file that workers read, not into the job.
 MAX_VOCABULARY = 200_000
