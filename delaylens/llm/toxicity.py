@@ -1,9 +1,9 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained on labelled texts, one on wording that marks toxic texts and one on
-ordinary wording.  Every word of a text is a window that is compressed with both; a window that
-the toxic dictionary compresses better by some bytes speaks for toxicity.  How many windows
-do so, by how much, goes into a calibrated logistic score.
+Two zstandard dictionaries are made from labelled texts, one from the toxic and one from the ordinary ones.  Each holds
+the words that recur in whole texts of its own class, whatever the other class says.  Every word of a text is a window
+that is compressed with both; a window that the toxic dictionary compresses better by some bytes speaks for toxicity.
+How many windows do so, by how much, goes into a calibrated logistic score.
 
 A single word is too short for zstandard to compress.  Both dictionaries therefore end with the same
 carrier, and each window is followed by it: that block always compresses, so the two lengths
@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,18 +22,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled texts used for training, at most about so many of each class.
-TOXIC_SAMPLE = 2000
-ORDINARY_SAMPLE = 4000
 THRESHOLD = 0.7
 
-DICTIONARY_BYTES = 16384
 CARRIER = b"<0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ@>"
 EDGE_MARKS = b".,;:!?|*%$#&\"'()[]"
-PIECE = 5
-# A piece marks toxic texts when it is in so many of them, and so many times likelier there.
-PIECE_TEXTS = 8
-PIECE_RATIO = 6
+# Shorter words are never worth a match to zstandard.
+LEAST_BYTES = 4
+# A word recurs among toxic texts when it is in this share of them, and among ordinary texts when it is in two.
+# The ordinary dictionary is to know all usual words, so that chance favours no window.
+TOXIC_SHARE = 0.015
 GAINS = range(1, 9)
 REMEMBERED = 400_000
 
@@ -51,33 +47,15 @@ def windows(text: str | None) -> list[bytes]:
     return [w.strip(EDGE_MARKS) for w in (text or "").encode("utf-8", "surrogatepass").lower().split()]
 
 
-def _pieces(word: bytes) -> set[bytes]:
-    padded = b" " + word + b" "
-    return {padded[i:i + PIECE] for i in range(len(padded) - PIECE + 1)}
+def dictionary_content(texts: list[set[bytes]], share: float = 0.0, most_bytes: int = 1 << 18) -> bytes:
+    """Dictionary of one class from the distinct words of each of its texts: words in two texts and in ``share`` of them.
 
-
-def train_dictionaries(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> tuple[bytes, bytes]:
-    """Contents of both dictionaries from the distinct words of each training text.
-
-    The toxic one holds the words with pieces that mark toxic texts, the ordinary one frequent other
-    words; the most frequent come last, where zstandard reaches them most cheaply.
+    The most frequent come last, where zstandard reaches them most cheaply; ``most_bytes`` bounds the
+    memory of a task, and the rarest words go first.
     """
-    pieces_of = lru_cache(maxsize=1 << 16)(_pieces)
-    in_toxic, in_ordinary = Counter(), Counter()
-    for words in toxic:
-        in_toxic.update(set().union(*map(pieces_of, words)))
-    frequent = {p for p, n in in_toxic.items() if n >= PIECE_TEXTS}
-    for words in ordinary:
-        in_ordinary.update(frequent.intersection(*[set().union(*map(pieces_of, words))]))
-    marking = {p for p in frequent if in_toxic[p] / len(toxic) > PIECE_RATIO * (in_ordinary[p] + 1) / (len(ordinary) + 1)}
-    toxic_words = Counter(w for words in toxic for w in words if not marking.isdisjoint(pieces_of(w)))
-    plain_words = Counter(w for words in ordinary for w in words if w not in toxic_words)
-
-    def content(counts: Counter, least: int) -> bytes:
-        kept = sorted((n, w) for w, n in counts.items() if n >= least)
-        return (b" " + b" ".join(w for _, w in kept) + b" ")[-DICTIONARY_BYTES:] + CARRIER
-
-    return content(toxic_words, 2), content(plain_words, 4)
+    counts = Counter(w for words in texts for w in words if len(w) >= LEAST_BYTES)
+    kept = sorted((n, w) for w, n in counts.items() if n >= max(2, share * len(texts)))
+    return (b" " + b" ".join(w for _, w in kept) + b" ")[-most_bytes:] + CARRIER
 
 
 class WindowScorer(dict):
@@ -91,7 +69,7 @@ class WindowScorer(dict):
     @staticmethod
     def _compressor(content: bytes):
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_DFAST, min_match=5, window_log=15, hash_log=14, chain_log=14,
+            strategy=zstandard.STRATEGY_DFAST, min_match=5, window_log=20, hash_log=17, chain_log=17,
             write_content_size=False, write_dict_id=False)
         known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         known.precompute_compress(compression_params=settings)
@@ -152,7 +130,8 @@ def train_model(sample: pd.DataFrame, threshold: float = THRESHOLD) -> ToxicityM
         half[np.flatnonzero(y == label)[::2]] = True
 
     def dictionaries(rows: np.ndarray) -> tuple[bytes, bytes]:
-        return train_dictionaries(*[[set(words[i]) for i in np.flatnonzero(rows & (y == label))] for label in (1, 0)])
+        return tuple(dictionary_content([set(words[i]) for i in np.flatnonzero(rows & (y == label))], share)
+                     for label, share in ((1, TOXIC_SHARE), (0, 0.0)))
 
     if min((y[half] == 1).sum(), (y[half] == 0).sum()) == 0:
         return None
@@ -172,14 +151,17 @@ def train_model(sample: pd.DataFrame, threshold: float = THRESHOLD) -> ToxicityM
     return ToxicityModel(toxic, ordinary, tuple(weights))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """Texts and labels for training: a bounded sample, hashed by ``doc_id``."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_ordinary: int = 4000) -> pd.DataFrame:
+    """Texts and labels for training, drawn by a hash of ``doc_id``.
+
+    ``most_toxic`` and ``most_ordinary`` bound the sample: about so many texts of each class, or all if there are fewer.
+    """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, F.lit(TOXIC_SAMPLE / max(1, counts.get(1, 0)))).otherwise(
-        F.lit(ORDINARY_SAMPLE / max(1, counts.get(0, 0))))
+    share = F.when(F.col("toxic") == 1, F.lit(most_toxic / max(1, counts.get(1, 0)))).otherwise(
+        F.lit(most_ordinary / max(1, counts.get(0, 0))))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0 < share)
-    # The sample is bounded by the two constants, so it may be sent to every task.
+    # The sample is bounded by the two arguments, so it may be sent to every task.
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic")
     return texts.toPandas().sort_values("doc_id", kind="stable").reset_index(drop=True)
 
@@ -187,7 +169,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text", into: str = "toxicity") -> DataFrame:
     """Add the score of ``text``, from 0 to 1.
 
-    Null and blank texts are scored by their lack of windows; without a model every score is 0.
+    Null and blank texts are scored by their lack of windows, very long ones word by word like any other; without a
+    model every score is 0.  An empty table stays empty.  A column named ``into`` is replaced.
     """
     if model is None:
         return docs.withColumn(into, F.lit(0.0))
