@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from delaylens import schemas as S
+from delaylens.functions.text import decimal_value, is_json_object
+from delaylens.functions.timeutil import utc_day
 from delaylens.operators.joins import checked_broadcast
 
 _JSON_OPTS = {"ignoreNullFields": "false"}
 TEXT_LOG_CHARS = 200
 
+# Archived delay predictions: when, what, and the 13 model inputs.
+_REAL_INPUTS = ("Distance", "CRSElapsedTime")
+ARCHIVE_SCHEMA = T.StructType([
+    T.StructField("timestamp", T.TimestampType()), T.StructField("day", T.DateType()), T.StructField("predicted_delay", T.DoubleType()),
+    *[T.StructField(c, T.DoubleType() if c in _REAL_INPUTS else T.IntegerType()) for c in S.NUMERIC_FEATURES],
+    *[T.StructField(c, T.StringType()) for c in S.CATEGORICAL_FEATURES]])
+
 
 def delay_log_records(scored: DataFrame, carriers: DataFrame, predicted: str = "predicted_delay",
                       model_type: str = S.DELAY_MODEL_TYPE) -> DataFrame:
@@ -50,3 +60,29 @@ def sentiment_log_records(scored: DataFrame, seconds: float, when_col: str = "sc
                          F.lit(model_type).alias("model_type"),
                          F.col("sentiment").alias("prediction"),
                          features.alias("features"), extra.alias("extra"))
+
+
+def archive_obstacle() -> Column:
+    """Why a delay record cannot be archived; null when it can."""
+    return (F.when(decimal_value(F.col("prediction")).isNull(), F.lit("prediction is not a number"))
+            .when(~is_json_object("features"), F.lit("features are not a JSON object")))
+
+
+def archive_records(records: DataFrame) -> DataFrame:
+    """Usable delay records as typed rows of ``ARCHIVE_SCHEMA``.
+
+    An input that is absent, null or of another type than its column is null; whole numbers may be written with decimals.
+    """
+    def typed(field: T.StructField) -> Column:
+        found = F.try_variant_get("inputs", f"$.{field.name}", "variant")
+        kind = F.schema_of_variant(found)
+        if isinstance(field.dataType, T.StringType):
+            value = F.when(kind == "STRING", F.try_variant_get("inputs", f"$.{field.name}", "string"))
+        else:
+            number = F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get("inputs", f"$.{field.name}", "double"))
+            value = number if isinstance(field.dataType, T.DoubleType) else F.when(number == F.floor(number), number.try_cast("int"))
+        return value.alias(field.name)
+
+    parsed = records.withColumn("inputs", F.try_parse_json("features"))
+    return parsed.select("timestamp", utc_day("timestamp").alias("day"), decimal_value(F.col("prediction")).alias("predicted_delay"),
+                         *[typed(f) for f in ARCHIVE_SCHEMA.fields[3:]])

@@ -7,6 +7,8 @@ its bin edges, as a fitted statistic.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -14,6 +16,7 @@ from pyspark.sql.window import Window
 from delaylens import schemas as S
 from delaylens.functions.text import decimal_value, is_json_object
 from delaylens.functions.timeutil import utc_day, utc_timestamp
+from delaylens.operators.drift import DISTANCE_THRESHOLD, MIN_STD
 from delaylens.operators.ordering import top_k
 
 
@@ -50,6 +53,37 @@ def delay_values(log: DataFrame, model_type: str = S.DELAY_MODEL_TYPE) -> DataFr
             .where(F.col("value").isNotNull()))
 
 
+def daily_output_drift(log: DataFrame, baseline_days: int = 7, error: float = 0.005) -> DataFrame:
+    """How far each day's delay predictions lie from those of the log's first days: ``day, n_predictions, score, drift``.
+
+    The score is the Wasserstein distance over the baseline's standard deviation.  Values are counted in cells so narrow
+    that it is off by at most ``error``; cells of any number of rows or days can be added up, so no raw values are sorted.
+    """
+    values = (log.where(F.col("model_type") == S.DELAY_MODEL_TYPE)
+              .select(utc_day("timestamp").alias("day"), decimal_value(F.col("prediction")).alias("value")).dropna())
+    start = values.agg(F.min("day")).first()[0]
+    if start is None:
+        return log.sparkSession.createDataFrame([], "day date, n_predictions bigint, score double, drift boolean")
+    in_baseline = F.col("day") < F.lit(start + timedelta(days=baseline_days))
+    spread = max(values.where(in_baseline).agg(F.stddev_pop("value")).first()[0], MIN_STD)
+    width = error * spread
+    cells = values.groupBy("day", F.round(F.col("value") / width).alias("cell")).agg(F.count("*").alias("n"))
+    # One entry per calendar day; the baseline's cells are laid beside those of each.
+    days = [r[0] for r in cells.where(~in_baseline).select("day").distinct().collect()]
+    baseline = cells.where(in_baseline).groupBy("cell").agg(F.sum("n").alias("n_b"))
+    beside = baseline.select(F.explode(F.array(*map(F.lit, days)).cast("array<date>")).alias("day"), "cell", "n_b", F.lit(0).alias("n_d"))
+    both = beside.unionByName(cells.where(~in_baseline).select("day", "cell", F.lit(0).alias("n_b"), F.col("n").alias("n_d")))
+    whole = Window.partitionBy("day")
+    ordered = whole.orderBy("cell")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = lambda c: F.sum(c).over(so_far) / F.sum(c).over(whole)
+    steps = both.groupBy("day", "cell").agg(F.sum("n_b").alias("n_b"), F.sum("n_d").alias("n_d")).select(
+        "day", "n_d", (F.abs(share("n_b") - share("n_d")) * (F.lead("cell").over(ordered) - F.col("cell"))).alias("area"))
+    score = F.coalesce(F.sum("area"), F.lit(0.0)) * error
+    return steps.groupBy("day").agg(F.sum("n_d").alias("n_predictions"), score.alias("score")).withColumn(
+        "drift", F.col("score") >= DISTANCE_THRESHOLD)
+
+
 def delay_prediction_stats(log: DataFrame) -> DataFrame:
     v = delay_values(log)
     return v.agg(F.count(F.lit(1)).alias("n_values"),

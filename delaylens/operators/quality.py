@@ -137,6 +137,22 @@ def validate_suite(df: DataFrame, rules: list[dict] = FLIGHT_SUITE) -> DataFrame
     return stats.select(F.inline(F.array(*rows)))
 
 
+def broken_rules(rules: list[dict] = FLIGHT_SUITE) -> Column:
+    """Numbers of the rules that a row breaks, comma-joined in order; empty for a good row.
+
+    Rules on the whole table break no row, and as in ``validate_suite`` a null breaks only not-null rules.
+    """
+    broken = []
+    for i, rule in enumerate(rules):
+        if "column" not in rule["kwargs"]:
+            continue
+        c = F.col(rule["kwargs"]["column"])
+        bad = c.isNull() if rule["expectation_type"] == "expect_column_values_to_not_be_null" else _violation(rule, c)
+        if bad is not None:
+            broken.append(F.when(bad, F.lit(str(i + 1))))
+    return F.concat_ws(",", *broken)
+
+
 def validation_summary(results: DataFrame) -> DataFrame:
     """Rules evaluated, passed and failed, success % and the overall verdict."""
     ok = F.coalesce(F.col("success"), F.lit(False))

@@ -69,3 +69,23 @@ def accuracy_by_label(scored: DataFrame) -> DataFrame:
     rows = [row(n, F.col(f"actual_{n}"), F.col(f"predicted_{n}"), F.col(f"ok_{n}")) for n in LABELS]
     rows.append(row("all", F.col("n_all"), F.col("n_all"), F.col("ok_all")))
     return scored.agg(*sums).select(F.inline(F.array(*rows)))
+
+
+def words_by_airline(reviews: DataFrame, votes: DataFrame) -> DataFrame:
+    """In how many, and what share, of an airline's negative and positive reviews each word occurs.
+
+    Words are unbroken runs of letters, in lower case.  A review counts once for a word however often it says it;
+    shares are of all reviews of that label, those without words included.
+    """
+    labelled = distinct_reviews(reviews).where(F.col("airline").isNotNull()).join(agreed_labels(votes), "review_id")
+    words = F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\p{L}+"), F.lit(0)), F.lower)
+    # The empty word stands for the review itself; its counts are the totals.
+    counts = (labelled.where(F.col("actual").isin("negative", "positive"))
+              .select("airline", "actual", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), words))).alias("word"))
+              .groupBy("airline", "word").agg(F.count_if(F.col("actual") == "negative").alias("n_negative"),
+                                              F.count_if(F.col("actual") == "positive").alias("n_positive")))
+    totals = counts.where("word = ''").select("airline", F.col("n_negative").alias("negatives"), F.col("n_positive").alias("positives"))
+    return counts.where("word <> ''").join(totals, "airline").select(
+        "airline", "word", "n_negative", "n_positive",
+        F.try_divide(F.col("n_negative").cast("double"), "negatives").alias("negative_share"),
+        F.try_divide(F.col("n_positive").cast("double"), "positives").alias("positive_share"))

@@ -31,7 +31,7 @@ from delaylens.plans.common import BASELINE_YEAR, CURRENT_YEAR, clean_flights, c
 from delaylens.plans.reviews import airline_sentiment
 from delaylens.session import new_run_dir, shared_dir
 from delaylens.sources import model_store as MS
-from delaylens.sources.prediction_log import append_prediction_log, path_exists
+from delaylens.sources.prediction_log import append_prediction_log, path_exists, served_inputs
 from delaylens.sources.sinks import write_csv
 from delaylens.sources.tables import read_table, table_path
 
@@ -325,6 +325,50 @@ def recommend_requested_flights(spark: SparkSession, data_dir: str, log_path: st
     return advise(scored, airline_sentiment(spark, data_dir))
 
 
+def suggest_alternative_airlines(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """For each admitted request, the other airline on its route that the delay model expects to be least delayed.
+
+    ``home`` is a saved model's folder, by default the served one's.  Requests on routes that nobody else flies stay, without an alternative.
+    """
+    model, _ = load_model(spark, home or published_model(spark, data_dir))
+    routes = (clean_flights(spark, data_dir).where(F.col(S.CARRIER).isNotNull())
+              .groupBy("Origin", "Dest").agg(F.collect_set(S.CARRIER).alias("carriers")))
+    requests = RQ.request_features(RQ.admitted(read_table(spark, data_dir, "delay_requests")), keep=["airline"])
+    others = F.filter(F.coalesce("carriers", F.array().cast("array<string>")), lambda c: ~c.eqNullSafe(F.col("airline")))
+    # A null stands for the request as it is.
+    asked = (requests.join(routes, ["Origin", "Dest"], "left")
+             .withColumn("other", F.explode(F.concat(F.array(F.lit(None).cast("string")), others))).drop("carriers")
+             .withColumn(S.CARRIER, F.coalesce("other", S.CARRIER)))
+    is_other = F.col("other").isNotNull()
+    best = F.min(F.when(is_other, F.struct(F.col("prediction").alias("delay"), F.col("other").alias("airline"))))
+    return (model.transform(asked).groupBy("request_id", "airline")
+            .agg(F.max(F.when(~is_other, F.col("prediction"))).alias("predicted_delay"), F.count_if(is_other).alias("n_alternatives"), best.alias("best"))
+            .select("request_id", "airline", "predicted_delay", "n_alternatives", F.col("best.airline").alias("alternative_airline"),
+                    F.col("best.delay").alias("alternative_delay")))
+
+
+def compare_on_requests(requests: DataFrame, served, refreshed) -> DataFrame:
+    """Per carrier, how the predictions of two models differ on the same requests, which hold the model inputs."""
+    both = requests
+    for model, name in ((served, "served"), (refreshed, "refreshed")):
+        both = model.transform(both).withColumnRenamed("prediction", name).select(*both.columns, name)
+    return both.groupBy(S.CARRIER).agg(
+        F.count("*").alias("n_requests"), F.avg("served").alias("avg_served"), F.avg("refreshed").alias("avg_refreshed"),
+        F.avg(F.abs(F.col("refreshed") - F.col("served"))).alias("avg_change"),
+        F.count_if(AD.delay_status("served") != AD.delay_status("refreshed")).alias("n_status_changed"))
+
+
+def replay_served_requests(spark: SparkSession, data_dir: str, served: str | None = None, refreshed: str | None = None) -> DataFrame:
+    """Before a model of the current year replaces the served one: what it would change for the requests in the log.
+
+    Both are folders of saved models; by default they are trained where missing, each under its own year, and neither takes
+    the other's place.
+    """
+    models = [load_model(spark, home)[0] for home in (
+        served or published_model(spark, data_dir), refreshed or published_model(spark, data_dir, year=CURRENT_YEAR))]
+    return compare_on_requests(served_inputs(read_table(spark, data_dir, "prediction_log")), *models)
+
+
 def flight_sample_extract(spark: SparkSession, data_dir: str, n: int = 500_000, seed: int = SEED,
                           out_dir: str | None = None) -> DataFrame:
     """An exact, repeatable sample of clean flights written as a header CSV and read back."""

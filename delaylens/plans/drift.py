@@ -10,8 +10,8 @@ from delaylens.operators import drift as D
 from delaylens.plans.common import BASELINE_YEAR, CURRENT_YEAR, clean_flights
 from delaylens.plans.common import with_clean as _with_clean
 from delaylens.operators.prepare import filter_year
-from delaylens.functions.text import is_json_object
 from delaylens.session import new_run_dir
+from delaylens.sources.prediction_log import served_inputs
 from delaylens.sources.tables import read_table
 
 
@@ -150,10 +150,7 @@ def monthly_drift_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 def training_serving_skew(spark: SparkSession, data_dir: str, year: int = BASELINE_YEAR) -> DataFrame:
     """How far the inputs that the delay model is asked about lie from those it learned from."""
     training = filter_year(clean_flights(spark, data_dir), year).select(*_S.MODEL_INPUTS)
-    kinds = ", ".join(f"{c} {'double' if c in _S.NUMERIC_FEATURES else 'string'}" for c in _S.MODEL_INPUTS)
-    served = (read_table(spark, data_dir, "prediction_log")
-              .where((F.col("model_type") == _S.DELAY_MODEL_TYPE) & is_json_object("features"))
-              .select(F.from_json("features", kinds).alias("inputs")).select("inputs.*"))
+    served = served_inputs(read_table(spark, data_dir, "prediction_log"))
     return D.DriftProfile(training, served, _S.MODEL_INPUTS).distances().select(
         F.col("column").alias("input"), F.col("n_baseline").alias("n_training"), F.col("n_current").alias("n_serving"),
         "method", "score", F.col("drift").alias("skewed"))

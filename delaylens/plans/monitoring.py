@@ -33,6 +33,11 @@ def delay_prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.delay_prediction_stats(_log(spark, data_dir))
 
 
+def served_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the delay model's output: each day's predictions against those of the log's first week."""
+    return M.daily_output_drift(_log(spark, data_dir))
+
+
 def delay_prediction_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     return M.delay_prediction_histogram(_log(spark, data_dir), bins)
 

@@ -33,3 +33,11 @@ def stream_request_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
                                     f"{out_dir}/checkpoint")
     query.awaitTermination()
     return J.read_scored_requests(spark, f"{out_dir}/out")
+
+
+def archive_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Served delay predictions as a typed table by day, kept up to date from the prediction log read as a stream."""
+    out_dir = out_dir or new_run_dir(spark, "prediction-archive")
+    log = J.file_stream(spark, table_path(data_dir, "prediction_log"), max_files_per_trigger=1)
+    J.archive_query(log, f"{out_dir}/out", f"{out_dir}/checkpoint").awaitTermination()
+    return J.read_archive(spark, f"{out_dir}/out")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens import schemas as S
+from delaylens.functions.text import is_json_object
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,3 +39,10 @@ def append_prediction_log(records: DataFrame, path: str) -> None:
     """Append five-column records; earlier records are never rewritten."""
     (records.select([f.name for f in S.PREDICTION_LOG_SCHEMA.fields])
      .write.mode("append").parquet(path))
+
+
+def served_inputs(log: DataFrame) -> DataFrame:
+    """The 13 inputs of every logged delay request whose ``features`` hold a JSON object; absent ones are null."""
+    kinds = ", ".join(f"{c} {'double' if c in S.NUMERIC_FEATURES else 'string'}" for c in S.MODEL_INPUTS)
+    return (log.where((F.col("model_type") == S.DELAY_MODEL_TYPE) & is_json_object("features"))
+            .select(F.from_json("features", kinds).alias("inputs")).select("inputs.*"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens import schemas as S
 from delaylens.functions.timeutil import utc_day
 from delaylens.operators import advice as AD
 from delaylens.operators import requests as RQ
-from delaylens.operators.log_records import delay_log_records
+from delaylens.operators.log_records import ARCHIVE_SCHEMA, archive_obstacle, archive_records, delay_log_records
 from delaylens.operators.monitoring import predictions_by_model
 from delaylens.sources.prediction_log import path_exists
 
@@ -107,6 +108,30 @@ def request_scoring_query(requests_stream: DataFrame, model, summary: DataFrame,
     return writer.start()
 
 
+def archive_query(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+    """Start the stream that turns log records into a typed archive and sets unusable ones aside with a reason.
+
+    Each batch writes its own part of both tables, replacing any earlier attempt, so each record is in one of them once.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        judged = batch.where(F.col("model_type") == S.DELAY_MODEL_TYPE).withColumn("reason", archive_obstacle())
+        (archive_records(judged.where("reason IS NULL")).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(f"{out_path}/archive"))
+        judged.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out_path}/quarantine/batch={batch_id}")
+
+    writer = log_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_archive(spark: SparkSession, out_path: str) -> DataFrame:
+    """The archived predictions of all batches."""
+    columns = ARCHIVE_SCHEMA.fieldNames()
+    if not path_exists(spark, f"{out_path}/archive"):
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{out_path}/archive").select(*columns)
+
+
 def read_scored_requests(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(f"{out_path}/results").select(*RESULT_COLUMNS)
 
@@ -115,5 +140,5 @@ def read_stream_log(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(f"{out_path}/log").drop("batch")
 
 
-__all__ = ["file_stream", "daily_counts_query", "read_daily_counts", "request_scoring_query",
+__all__ = ["file_stream", "archive_query", "read_archive", "daily_counts_query", "read_daily_counts", "request_scoring_query",
            "read_scored_requests", "read_stream_log", "predictions_by_model"]

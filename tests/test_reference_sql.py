@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from delaylens.plans import advice, changes, delay_analytics, drift, ingest, monitoring, review_model, reviews
+from delaylens.plans import advice, changes, delay_analytics, drift, ingest, monitoring, quality, review_model, reviews
 from tests.compare import compare
 
 PAIRS = [
@@ -49,6 +49,8 @@ PAIRS = [
     (advice.enrich_request_names, advice.ENRICH_REQUEST_NAMES_SQL),
     (advice.request_delay_history, advice.REQUEST_DELAY_HISTORY_SQL),
     (review_model.sentiment_accuracy_check, review_model.SENTIMENT_ACCURACY_SQL),
+    (review_model.airline_review_words, review_model.AIRLINE_REVIEW_WORDS_SQL),
+    (quality.quarantine_flights, quality.QUARANTINE_FLIGHTS_SQL),
     (ingest.typed_flight_scan, ingest.TYPED_FLIGHT_SCAN_SQL),
     (ingest.existing_flight_months, ingest.EXISTING_FLIGHT_MONTHS_SQL),
     (ingest.missing_flight_months, ingest.MISSING_FLIGHT_MONTHS_SQL),
