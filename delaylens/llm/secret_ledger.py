@@ -32,6 +32,8 @@ RULE_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
 SPAN = "struct<start:int,rule:int,end:int,kind:string>"
 LEDGER_SCHEMA = f"blob string, findings array<{SPAN}>, rule_version string"
 MASK = "[SECRET]"
+# Copies of one content meet their findings in so many tasks.
+SPREAD = 16
 
 
 def _spans(text: Column, rule: int) -> Column:
@@ -75,6 +77,20 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return held.where(F.col("rule_version") == RULE_VERSION).drop("rule_version")
 
 
+def _with_findings(rows: DataFrame, ledger: DataFrame, blob: str, findings: str) -> DataFrame:
+    """Add ``findings`` to each row by its content's hash in ``blob``; null where the ledger has none.
+
+    Only contents with findings are joined, each laid out once for every share of the rows.  Rows are shared out by their
+    partition, so a content that very many of them have is not left to one task.
+    """
+    key, share, of_row = (free_name(rows, x) for x in ("found_blob", "found_share", "row_share"))
+    # Runs that overlap may both have scanned a content; their findings are equal.
+    hits = (ledger.where(F.size("findings") > 0).groupBy(F.col("blob").alias(key)).agg(F.first("findings").alias(findings))
+            .withColumn(share, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    spread = rows.withColumn(of_row, F.spark_partition_id() % SPREAD)
+    return spread.join(hits, (F.col(blob) == F.col(key)) & (F.col(of_row) == F.col(share)), "left").drop(key, share, of_row)
+
+
 def scan_history(spark: SparkSession, versions: DataFrame, ledger_dir: str, text: str = "text") -> DataFrame:
     """Findings of every row of ``versions``; scans what the ledger lacks and adds it there.
 
@@ -90,9 +106,9 @@ def scan_history(spark: SparkSession, versions: DataFrame, ledger_dir: str, text
     (unseen.select("blob", find_secrets(F.col("content")).alias("findings"), F.lit(RULE_VERSION).alias("rule_version"))
      .write.mode("append").partitionBy("rule_version").parquet(ledger_dir))
     blob, findings = free_name(versions, "blob"), free_name(versions, "findings")
-    # Runs that overlap may both have scanned a content; their findings are equal.
-    ledger = read_ledger(spark, ledger_dir).groupBy(F.col("blob").alias(blob)).agg(F.first("findings").alias(findings))
-    return versions.withColumn(blob, F.sha2(content, 256)).drop(text).join(ledger, blob)
+    hashed = versions.withColumn(blob, F.sha2(content, 256)).drop(text)
+    found = _with_findings(hashed, read_ledger(spark, ledger_dir), blob, findings)
+    return found.withColumn(findings, F.coalesce(findings, F.expr(f"cast(array() as array<{SPAN}>)")))
 
 
 def mask_spans(text: Column, findings: Column, mask: str = MASK) -> Column:
@@ -115,10 +131,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, ledger_dir: str) -> DataF
     """
     content = F.coalesce(F.col("text"), F.lit(""))
     scan_history(spark, docs.select("text"), ledger_dir)
-    blob, findings, key = (free_name(docs, x) for x in ("blob", "findings", "blob_key"))
-    hits = (read_ledger(spark, ledger_dir).where(F.size("findings") > 0)
-            .groupBy(F.col("blob").alias(key)).agg(F.first("findings").alias(findings)))
-    joined = docs.withColumn(blob, F.sha2(content, 256)).join(hits, F.col(blob) == F.col(key), "left")
+    blob, findings = free_name(docs, "blob"), free_name(docs, "findings")
+    joined = _with_findings(docs.withColumn(blob, F.sha2(content, 256)), read_ledger(spark, ledger_dir), blob, findings)
     masked = F.when(F.col(findings).isNotNull(), mask_spans(F.col("text"), F.col(findings))).otherwise(F.col("text"))
     columns = {"text": masked, "n_chars": F.when(F.col(findings).isNull(), F.col("n_chars")).otherwise(
         F.length(masked)).alias("n_chars") if "n_chars" in docs.columns else None}

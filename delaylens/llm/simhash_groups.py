@@ -26,6 +26,7 @@ from delaylens.llm.common import free_name, store
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+COMMON = 1000
 HASH_SEED = 42
 
 # The binary Golay code of length 23: generator polynomial, check bits and covering radius.
@@ -196,13 +197,20 @@ def _with_roots(spark: SparkSession, docs: DataFrame, words_per_shingle: int = S
     """As ``simhash_groups``, with the ``root`` that tells groups apart where different texts share a ``doc_id``."""
     prints = store(spark, with_simhash(docs.select("doc_id", "text"), words_per_shingle=words_per_shingle)
                    .select("doc_id", "fingerprint"), "simhash")
-    distinct = store(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    distinct = store(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
+                     "simhash-distinct")
     roots = connected_roots(spark, near_links(spark, distinct, max_distance))
     linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+        "fingerprint", "first_id", "copies", F.coalesce("root", "fingerprint").alias("root"))
     ids = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = linked.join(ids, "root").select("fingerprint", "component_id", "root")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+    members = store(spark, linked.join(ids, "root").select("fingerprint", "component_id", "root", "copies"), "simhash-members")
+    # Fewer than COMMON fingerprints can each have over one COMMONth of the documents, so these may go to every task;
+    # their documents then stay where they are.
+    is_common = F.col("copies") > (distinct.agg(F.sum("copies")).first()[0] or 0) / COMMON
+    common, others = F.broadcast(members.where(is_common)), members.where(~is_common)
+    found = prints.join(common, "fingerprint").unionByName(
+        prints.join(common.select("fingerprint"), "fingerprint", "left_anti").join(others, "fingerprint"))
+    return found.select("doc_id", "fingerprint", "component_id", "root")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
