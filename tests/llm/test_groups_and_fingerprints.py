@@ -103,3 +103,14 @@ def test_fingerprints_of_odd_rows(odd_docs, no_docs):
     same = {r["digits"] for r in rows if r["doc_id"] in (1, 2, 3)}
     assert len(same) == 1 and len({r["digits"] for r in rows if r["doc_id"] == 4}) == 1
     assert fingerprints.with_fingerprint(no_docs).count() == 0
+
+
+def test_common_and_rare_fingerprints_get_the_same_groups(spark, monkeypatch):
+    texts = ["one two three four five"] * 6 + ["six seven eight nine ten"] * 2 + ["a b c d e f"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {i: texts.index(t) for i, t in enumerate(texts)}
+    # At 1 no fingerprint counts as common, at 2 the first one does, at 1000 all do.
+    for bound in (1, 2, 1000):
+        monkeypatch.setattr(groups, "COMMON", bound)
+        rows = groups.simhash_groups(spark, docs).collect()
+        assert len(rows) == len(texts) and {r["doc_id"]: r["component_id"] for r in rows} == expected
