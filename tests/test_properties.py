@@ -147,3 +147,17 @@ def test_dashboard_views_equal_reports(spark, sf0001):
     routes = {r["key"]: r["n_flights"] for r in P.dashboard_view(long, "route").collect()}
     for r in P.busiest_routes(spark, sf0001).collect():
         assert routes[r["route"]] == r["n_flights"]
+
+
+def test_a_split_reads_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(900).select((F.col("id") % 300).alias("x")).mapInPandas(counted, "x long")
+    roles = SM.validation_holdout(SM.train_test_split(rows, 0.2, 42), 42)
+    assert {r["role"]: r["count"] for r in roles.groupBy("role").count().collect()} == {"fit": 648, "holdout": 72, "test": 180}
+    assert read.value == 900
