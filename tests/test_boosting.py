@@ -2,7 +2,9 @@
 
 import math
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -68,3 +70,39 @@ def test_continuing_keeps_the_saved_model(spark, sf0001):
     assert all(math.isclose(a["train_mse"], b["train_mse"]) for a, b in zip(short, long))
     assert long[4]["train_mse"] < long[0]["train_mse"]
     assert DM.published_model(spark, sf0001, params) == start
+
+
+def test_a_round_takes_one_job_for_each_level(spark):
+    rows = spark.range(600).select(F.array(F.col("id") % 25, F.col("id") % 7).cast("array<double>").alias("x"), (F.col("id") % 25 * (F.col("id") % 7)).cast("double").alias("label"))
+    rows = rows.select(array_to_vector("x").alias("features"), "label", F.lit(True).alias("train"))
+    params, jobs = BoosterParams(max_depth=3, min_rows_per_leaf=5), {}
+    for rounds in (2, 22):
+        spark.sparkContext.setJobGroup(f"rounds-{rounds}", "boosting")
+        boost(rows, rounds, params, errors())
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds-{rounds}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[22] - jobs[2] <= 20 * params.max_depth
+
+
+def test_a_tree_finds_the_splits_of_a_plain_search(spark):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.integers(0, 9, 500), rng.random(500).round(2), rng.integers(0, 2, 500)]).astype(float)
+    y = (x[:, 0] * x[:, 2] + 3 * x[:, 1] + rng.normal(size=500)).round(3)
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b), True) for a, b in zip(x, y)], ["features", "label", "train"])
+    model, _ = boost(rows, 1, BoosterParams(max_depth=3, learning_rate=1.0, subsample=1.0, min_rows_per_leaf=20), errors())
+
+    def plain(at, depth):
+        best = (0.0, None)
+        for f in range(3):
+            for cut in np.unique(x[at, f])[:-1]:
+                left, right = at[x[at, f] <= cut], at[x[at, f] > cut]
+                if min(len(left), len(right)) >= 20:
+                    gain = y[at].var() * len(at) - y[left].var() * len(left) - y[right].var() * len(right)
+                    best = max(best, (gain, (left, right)), key=lambda b: b[0])
+        if depth == 0 or best[1] is None:
+            return {int(i): y[at].mean() for i in at}
+        return plain(best[1][0], depth - 1) | plain(best[1][1], depth - 1)
+
+    expected = plain(np.arange(500), 3)
+    got = [r["prediction"] for r in model.transform(rows).collect()]
+    assert np.allclose(got, [expected[i] for i in range(500)])
