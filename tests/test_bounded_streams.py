@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from delaylens.operators import token_sentiment as TS
 from delaylens.operators.sentiment import score_reviews
+from delaylens.plans import streams
 from delaylens.streaming import jobs as J
 
 
@@ -58,3 +59,14 @@ def test_token_model_scores_longest_pieces(spark):
     assert abs(scored[2]["confidence"] - 0.66524096) < 1e-6
     assert scored[3]["sentiment"] == "neutral" and scored[4]["sentiment"] == "negative"  # the last word is beyond 512 tokens
     assert abs(scored[5]["confidence"] - 1 / 3) < 1e-9
+
+
+def test_waiting_files_are_taken_in_one_batch(spark, tmp_path):
+    rows = spark.range(60).select(F.timestamp_seconds(F.col("id") * 40_000).alias("timestamp"), F.lit("xgboost_delay").alias("model_type"),
+                                  F.lit("12").alias("prediction"), F.lit("{}").alias("features"), F.lit(None).cast("string").alias("extra"))
+    rows.repartition(6).write.parquet(str(tmp_path / "prediction_log.parquet"))
+    for job, n in ((streams.stream_daily_prediction_counts, 28), (streams.archive_prediction_log, 60)):
+        out = tmp_path / job.__name__
+        # The archive keeps its progress beside its output.
+        assert job(spark, str(tmp_path), str(out)).count() == n
+        assert [p.name for p in (out / "checkpoint" / "commits").iterdir() if p.name.isdigit()] == ["0"]
