@@ -2,8 +2,10 @@
 
 import json
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from delaylens.operators import drift as D
 from delaylens.operators import review_labels as L
 from delaylens.operators.drift import DriftProfile
 from delaylens.plans import checks, drift, quality, review_model, reviews
@@ -71,3 +73,17 @@ def test_logged_sentiment_returns_only_its_own_records(spark, odd_dir, tmp_path)
         extra = json.loads(record["extra"])
         assert json.loads(record["features"])["text"] in texts
         assert set(extra) == {"confidence", "scores", "inference_time_sec"} and extra["inference_time_sec"] >= 0
+
+
+def test_each_months_drift_run_reads_its_month_only(spark, sf0001, monkeypatch, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    clean = drift.clean_flights(spark, sf0001)
+    monkeypatch.setattr(drift, "clean_flights", lambda *_: clean.mapInArrow(counted, clean.schema))
+    assert drift.monthly_drift_history(spark, sf0001, str(tmp_path)).count() > 0
+    assert read.value == clean.count()
