@@ -87,3 +87,12 @@ def test_each_months_drift_run_reads_its_month_only(spark, sf0001, monkeypatch,
     monkeypatch.setattr(drift, "clean_flights", lambda *_: clean.mapInArrow(counted, clean.schema))
     assert drift.monthly_drift_history(spark, sf0001, str(tmp_path)).count() > 0
     assert read.value == clean.count()
+
+
+def test_duplicates_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(D, "GROUPED_ROWS_PER_TASK", 20)
+    rows = spark.range(400).select((F.col("id") % 300).alias("x"))
+    summary = D.DriftProfile(rows, rows.where("x < 50"), ["x"]).dataset_summary()
+    # 400 and 100 rows.
+    assert "hashpartitioning(side" in (plan := summary._jdf.queryExecution().toString()) and ", 26)" in plan
+    assert {r["side"]: r["n_duplicate_rows"] for r in summary.collect()} == {"baseline": 100, "current": 50}
