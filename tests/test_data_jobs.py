@@ -96,3 +96,10 @@ def test_duplicates_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     # 400 and 100 rows.
     assert "hashpartitioning(side" in (plan := summary._jdf.queryExecution().toString()) and ", 26)" in plan
     assert {r["side"]: r["n_duplicate_rows"] for r in summary.collect()} == {"baseline": 100, "current": 50}
+
+
+def test_quarantine_needs_no_sorting_by_verdict(spark, odd_dir, monkeypatch, tmp_path):
+    # Writing by partition columns sorts the rows.
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", None)
+    bad = quality.quarantine_flights(spark, odd_dir, str(tmp_path))
+    assert bad.count() + spark.read.parquet(f"{tmp_path}/flights/verdict=accepted").count() == quality.clean_flights(spark, odd_dir).count()
