@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from delaylens.operators import boosting
 from delaylens.operators.boosting import BoosterParams, boost, first_rounds
 from delaylens.plans import delay_model as DM
 from delaylens.sources import model_store as MS
@@ -84,6 +85,19 @@ def test_a_round_takes_one_job_for_each_level(spark):
     assert jobs[22] - jobs[2] <= 20 * params.max_depth
 
 
+def test_measuring_takes_few_jobs(spark, steps, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_PASS", 1)
+    jobs = {}
+    for rounds in (2, 12):
+        spark.sparkContext.setJobGroup(f"measured-{rounds}", "boosting")
+        history = boost(steps, rounds, TINY, errors())[1]
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"measured-{rounds}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [h["mse"] for h in history[:3]] == [16.0, 4.0, 1.0]
+    # One for the tree, and a few to store what is left to explain and to measure.
+    assert jobs[12] - jobs[2] <= 10 * 5
+
+
 def test_a_tree_finds_the_splits_of_a_plain_search(spark):
     rng = np.random.default_rng(3)
     x = np.column_stack([rng.integers(0, 9, 500), rng.random(500).round(2), rng.integers(0, 2, 500)]).astype(float)
