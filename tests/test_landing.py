@@ -52,3 +52,5 @@ def test_archives_with_blank_headers(spark, tmp_path):
     (tmp_path / "a.zip").write_bytes(content.getvalue())
     found = records_to_columns(zip_csv_scan(spark, str(tmp_path)), ["Year", "Origin"]).select("Year", "Origin")
     assert sorted(map(tuple, found.collect()), key=str) == [("2024", "ABC"), ("2024", None)]
+    assert sorted(map(tuple, zip_csv_scan(spark, str(tmp_path), names=["Year", "Origin", "Tail"]).collect()), key=str) == [
+        ("2024", "ABC", None, "flights.CSV"), ("2024", None, None, "flights.CSV")]
