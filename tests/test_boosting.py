@@ -98,6 +98,17 @@ def test_measuring_takes_few_jobs(spark, steps, monkeypatch):
     assert jobs[12] - jobs[2] <= 10 * 5
 
 
+def test_held_out_rows_can_be_measured_alone(spark):
+    rows = spark.range(400).select(array_to_vector(F.array((F.col("id") % 20).cast("double"))).alias("features"),
+                                   (F.col("id") % 20 % 7).cast("double").alias("label"), (F.col("id") % 5 > 0).alias("train"))
+    params = BoosterParams(max_depth=3, min_rows_per_leaf=5)
+    measures = {"error": F.avg(F.when(~F.col("train"), F.abs(F.col("label") - F.col("fitted")))), "n": F.count("*")}
+    among_all = boost(rows, 4, params, measures)[1]
+    alone = boost(rows, 4, params, measures, held_out_only=True)[1]
+    assert [h["n"] for h in among_all] == [400] * 5 and [h["n"] for h in alone] == [80] * 5
+    assert np.allclose([h["error"] for h in alone], [h["error"] for h in among_all])
+
+
 def test_a_tree_finds_the_splits_of_a_plain_search(spark):
     rng = np.random.default_rng(3)
     x = np.column_stack([rng.integers(0, 9, 500), rng.random(500).round(2), rng.integers(0, 2, 500)]).astype(float)
