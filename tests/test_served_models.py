@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime, timedelta
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from delaylens import schemas as S
 from delaylens.operators.monitoring import daily_output_drift
 from delaylens.plans import delay_model, monitoring, quality
+from delaylens.session import new_run_dir
+from delaylens.sources import model_store
 from delaylens.streaming import jobs as J
 
 
@@ -106,3 +109,23 @@ def test_replayed_requests_are_compared_by_carrier(spark):
     got = {r[S.CARRIER]: r for r in delay_model.compare_on_requests(rows, CarrierModel(0.0), CarrierModel(0.1)).collect()}
     # 1 and 3 minutes become 7.5 and 9.5; both change from on time to minor.
     assert tuple(got["A"])[1:] == (2, 2.0, 8.5, 6.5, 2) and tuple(got[None])[1:] == (1, 0.0, 0.0, 0.0, 0)
+
+
+def test_missing_models_are_trained_side_by_side(spark, sf0001, monkeypatch):
+    together = Barrier(2)
+
+    def train(year):
+        # Breaks if the other model is not being trained at the same time.
+        together.wait(60)
+        return str(year)
+
+    monkeypatch.setattr(delay_model, "published_model", lambda *_, year=2024: train(year))
+    monkeypatch.setattr(delay_model, "_trained_version", lambda *given: train(given[-1]))
+    monkeypatch.setattr(delay_model, "load_model", lambda _, home: (CarrierModel(float(home)), {"train_year": int(home), "n_train": 1}))
+    replayed = delay_model.replay_served_requests(spark, sf0001).where(f"{S.CARRIER} IS NOT NULL").first()
+    assert replayed["avg_refreshed"] > replayed["avg_served"]
+    homes = []
+    monkeypatch.setattr(delay_model, "new_run_dir", lambda *given: homes.append(new_run_dir(*given)) or homes[-1])
+    assert {r["train_year"] for r in delay_model.serve_refreshed_model(spark, sf0001).collect()} == {2025}
+    # The baseline year's model was served first.
+    assert model_store.published_versions(spark, homes[0]) == {1: "2024", 2: "2025"}
