@@ -9,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from delaylens.operators import boosting
+from delaylens.operators import histogram_trees as trees
 from delaylens.operators.boosting import BoosterParams, boost, first_rounds
 from delaylens.plans import delay_model as DM
 from delaylens.sources import model_store as MS
@@ -85,6 +86,26 @@ def test_a_round_takes_one_job_for_each_level(spark):
     assert jobs[22] - jobs[2] <= 20 * params.max_depth
 
 
+def test_levels_that_split_on_expected_features_take_one_job(spark):
+    x = F.array(F.col("id") % 5, F.col("id") % 7 % 4, F.hash("id") % 50).cast("array<double>")
+    rows = spark.range(2000).select(F.col("id").alias("row"), array_to_vector(x).alias("features"), F.lit(True).alias("train"),
+                                    (F.col("id") % 5 * (F.col("id") % 7 % 4) + F.hash("id") % 50 * 0.01).alias("label")).withColumn("rest", F.col("label"))
+    bins = trees.value_bins(rows, 256, 1)
+    blocks = trees.binned_blocks(rows, bins)
+    blocks.count()
+    grown, jobs = [], []
+    for before in (None, lambda: grown[0]):
+        spark.sparkContext.setJobGroup(f"tree-{len(grown)}", "boosting")
+        grown.append(trees.grow_tree(blocks, bins, 4, 5, 0.8, 1, 1, before and before()))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"tree-{len(grown) - 1}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    blocks.unpersist()
+    assert jobs[0] == 4 and jobs[1] < 4
+    # What was expected changes no split.
+    for name in grown[0].dtype.names:
+        assert np.allclose(grown[0][name], grown[1][name])
+
+
 def test_measuring_takes_few_jobs(spark, steps, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_PER_PASS", 1)
     jobs = {}
